@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.sources.snapshot import KEY, LABEL, PLACEHOLDER_CUSTOMER, target_expr
+from churnlab.sources.snapshot import KEY, LABEL, PLACEHOLDER_CUSTOMER, nan_sql, target_expr
 
 RUN_KEY = ["run_id", *KEY]
 
@@ -33,11 +33,11 @@ def scored_rows(scores: DataFrame, current: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the scored rows; follows the current-rows CTE.
-SCORED_ROWS_SQL = """
+SCORED_ROWS_SQL = f"""
 best AS (
   SELECT run_id, numero_de_cliente, foto_mes, max(score) AS score
   FROM model_scores
-  WHERE numero_de_cliente <> 0 AND score IS NOT NULL AND NOT isnan(score)
+  WHERE numero_de_cliente <> 0 AND score IS NOT NULL AND NOT {nan_sql('score')}
   GROUP BY ALL
 ),
 scored AS (

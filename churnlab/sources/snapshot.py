@@ -117,6 +117,11 @@ def labelled_month(spark: SparkSession, snapshot_path: str, foto_mes: int) -> Da
     return df.where(F.col("target").isNotNull())
 
 
+def nan_sql(expr: str) -> str:
+    """DuckDB test for NaN by its text form (``isnan`` misses some NaN values in filtered plans)."""
+    return f"(CAST({expr} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 # Reference SQL (DuckDB dialect) for the current labelled rows, the shared start of the checking queries.
 CURRENT_ROWS_SQL = """
 cur AS (

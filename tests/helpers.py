@@ -45,12 +45,31 @@ def _close(a, b, tol):
     return a == b
 
 
-def assert_same(df, data_dir, sql, tol=1e-7, key=None):
-    """Spark result and DuckDB result hold the same rows (order-free), columns matched by name."""
+TIED_KEYS_SQL = """
+SELECT numero_de_cliente, foto_mes FROM (
+  SELECT * FROM monthly_snapshot WHERE numero_de_cliente <> 0
+  QUALIFY rank() OVER (PARTITION BY numero_de_cliente, foto_mes ORDER BY loaded_at DESC, source_file DESC) = 1)
+GROUP BY ALL HAVING count(*) > 1"""
+
+
+def tied_keys(data_dir):
+    """Customer-months whose latest load holds several different rows; which one is current is left open."""
+    return set(duck(data_dir, TIED_KEYS_SQL)[1])
+
+
+def assert_same(df, data_dir, sql, tol=1e-7, key=None, skip_keys=None):
+    """Spark result and DuckDB result hold the same rows (order-free), columns matched by name.
+
+    ``skip_keys`` leaves out rows whose (numero_de_cliente, foto_mes) is in the set.
+    """
     cols, expected = duck(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]
+    if skip_keys:
+        i, j = cols.index("numero_de_cliente"), cols.index("foto_mes")
+        got = [r for r in got if (r[i], r[j]) not in skip_keys]
+        expected = [r for r in expected if (r[i], r[j]) not in skip_keys]
     assert len(got) == len(expected), (len(got), len(expected))
     idx = [cols.index(k) for k in key] if key is not None else list(range(len(cols)))
 
