@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.operators.ranking import hash_order, rank_by_hash, row_numbers
-from churnlab.operators.sampling import attach_totals
+from churnlab.operators.sampling import attach_totals, smote
 from churnlab.sources.snapshot import CURRENT_ROWS_SQL, KEY, LABEL, load_current, month, with_target
 from churnlab.sources.tables import table_path
 
@@ -215,3 +215,44 @@ STRATIFIED_FOLDS_SQL = f"""{_LAB}
 SELECT numero_de_cliente, foto_mes, target,
        CAST((row_number() OVER (PARTITION BY target ORDER BY {_HASH.format(seed=1)}) - 1) % 10 + 1 AS INTEGER) AS fold
 FROM l"""
+
+
+SMOTE_COLUMNS = ["mcuentas_saldo", "mpasivos_margen", "ctrx_quarter", "cproductos", "cliente_edad"]
+
+
+def smote_job(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
+    """Oversample churners of the training month with interpolated synthetic rows until the classes balance."""
+    df = _labelled(spark, data_dir).select(
+        "numero_de_cliente", "target", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SMOTE_COLUMNS])
+    out = smote(df, "numero_de_cliente", "target", SMOTE_COLUMNS, k, seed)
+    return out.select("numero_de_cliente", "target", "is_synthetic", *SMOTE_COLUMNS)
+
+
+def per_fold_apply(df: DataFrame, k: int, seed: int, fn, label: str = "target") -> DataFrame:
+    """Call ``fn(fold, train, validation)`` for each of k stratified folds and stack the returned frames.
+
+    The folded table is checkpointed once, so each call reads it instead of recomputing the folds.
+    """
+    folded = stratified_folds(df, k, seed, label=label).checkpoint()
+    parts = [fn(f, folded.where(F.col("fold") != f).drop("fold"), folded.where(F.col("fold") == f).drop("fold"))
+             for f in range(1, k + 1)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def fold_balance(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
+    """Rows and positive share of every fold's training and validation part, through ``per_fold_apply``."""
+    def summary(fold, train, val):
+        tagged = train.withColumn("part", F.lit("train")).unionByName(val.withColumn("part", F.lit("val")))
+        return tagged.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum("target").alias("positives")) \
+            .select(F.lit(fold).alias("fold"), "part", "rows", F.col("positives").cast("long").alias("positives"))
+    return per_fold_apply(_labelled(spark, data_dir).select(*KEY, "target"), k, seed, summary)
+
+
+FOLD_BALANCE_SQL = f"""WITH f AS ({STRATIFIED_FOLDS_SQL}),
+g AS (SELECT DISTINCT fold AS k FROM f)
+SELECT CAST(g.k AS INTEGER) AS fold, CASE WHEN f.fold = g.k THEN 'val' ELSE 'train' END AS part, count(*) AS rows,
+       sum(f.target)::BIGINT AS positives
+FROM g, f GROUP BY ALL"""
