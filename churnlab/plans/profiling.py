@@ -61,7 +61,8 @@ def per_column_apply(df: DataFrame, columns: list[str], aggregate: Callable[[Col
                      name: str = "value") -> DataFrame:
     """Apply a caller's aggregate to every column and stack the results, one row per column, in one pass over
     the long form (grouped by column, combined map-side)."""
-    long = long_values(df, columns, null_as=None, drop_nan=False)
+    # NULL cells stay in the long form, so a column that is NULL throughout still gets its row.
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], columns, "feature", "value")
     return long.groupBy("feature").agg(aggregate(F.col("value")).alias(name))
 
 
