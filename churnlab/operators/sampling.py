@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.operators.ranking import hash_order, rank_by_hash
+from churnlab.operators.neighbours import nearest_neighbours
+from churnlab.operators.ranking import hash_bucket, hash_order, prefix_sums
 
 
 def attach_totals(df: DataFrame, by: list[str], aggs: list[Column]) -> DataFrame:
@@ -20,68 +20,56 @@ def attach_totals(df: DataFrame, by: list[str], aggs: list[Column]) -> DataFrame
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").drop("_one")
 
 
-# Largest minority class whose neighbour search compares every pair exactly; larger classes use random-projection
-# hashing to propose neighbour candidates.
-EXACT_NEIGHBOUR_LIMIT = 20000
-
-
 def _unit_hash(*parts: Column) -> Column:
     """Deterministic uniform number in [0, 1) from the given values."""
     h = F.xxhash64(*parts)
     return (F.abs(h % F.lit(1_000_000_007)).cast("double")) / F.lit(1_000_000_007.0)
 
 
-def nearest_neighbours(points: DataFrame, id_col: str, columns: list[str], k: int, seed: int = 1) -> DataFrame:
-    """``(id, nn_id, rank)`` for the k nearest other points by Euclidean distance.
+# Synthetic rows made from one distinct vector in one task; a vector repeated in many rows makes many rows, and
+# its share is cut into chunks of this size that are spread over tasks before they are expanded.
+SYNTHETIC_CHUNK = 100_000
 
-    Up to ``EXACT_NEIGHBOUR_LIMIT`` points every pair is compared; beyond it, bucketed random projections
-    (MLlib LSH) propose candidate pairs and the k nearest candidates are kept.
-    """
-    n = points.count()
-    left = points.select(F.col(id_col).alias("_a"), *[F.col(c).alias(f"a_{c}") for c in columns])
-    right = points.select(F.col(id_col).alias("_b"), *[F.col(c).alias(f"b_{c}") for c in columns])
-    if n <= EXACT_NEIGHBOUR_LIMIT:
-        pairs = left.join(right, F.col("_a") != F.col("_b"))
-        dist = F.sqrt(sum(((F.col(f"a_{c}") - F.col(f"b_{c}")) ** 2 for c in columns), F.lit(0.0)))
-        pairs = pairs.select("_a", "_b", dist.alias("_d"))
-    else:
-        vec = VectorAssembler(inputCols=columns, outputCol="v").transform(points).select(id_col, "v")
-        lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=1.0, numHashTables=4,
-                                          seed=seed).fit(vec)
-        pairs = lsh.approxSimilarityJoin(vec, vec, float("inf"), distCol="_d").select(
-            F.col(f"datasetA.{id_col}").alias("_a"), F.col(f"datasetB.{id_col}").alias("_b"), "_d") \
-            .where(F.col("_a") != F.col("_b"))
-    w = Window.partitionBy("_a").orderBy("_d", "_b")
-    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
-        .select(F.col("_a").alias(id_col), F.col("_b").alias("nn_id"), "rank")
 
+def smote(df: DataFrame, label: str, columns: list[str], k: int = 5, seed: int = 1,
+          keep: list[str] | None = None) -> DataFrame:
+    """SMOTE: synthetic minority rows on segments between a minority point and one of its k nearest minority
+    points (exact Euclidean neighbours), added until both classes have the same number of rows.
 
-def smote(df: DataFrame, id_col: str, label: str, columns: list[str], k: int = 5, seed: int = 1) -> DataFrame:
-    """Synthetic minority rows on segments between a minority row and one of its k nearest minority rows, until
-    the classes balance. Each minority row makes floor(s / m) or ceil(s / m) rows for s missing rows and m
-    minority rows; neighbour choice and position along the segment come from seeded hashes."""
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    The s missing rows are shared over the m minority rows in a seeded order: the rows of each distinct vector
+    together make floor(s C / m) - floor(s (C - w) / m) synthetic rows, for w copies and C copies up to and
+    including this vector in that order. Each synthetic row picks one of the k neighbours (by rank) and a position
+    on the segment from seeded hashes. Original rows keep ``keep`` columns; synthetic rows have them NULL.
+    """
+    keep = keep or []
+    base = df.select(*keep, label, *[F.col(c).cast("double").alias(c) for c in columns]) \
+        .withColumn("is_synthetic", F.lit(False))
+    counts = {r[label]: r["count"] for r in df.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    if len(counts) < 2:
+        return base
     minority = min(counts, key=counts.get)
-    m, s = counts[minority], max(0, max(counts.values()) - counts[minority])
-    base = df.select(id_col, label, *columns).withColumn("is_synthetic", F.lit(False))
+    m, s = counts[minority], max(counts.values()) - counts[minority]
     if s == 0 or m < 2:
         return base
-    pos = df.where(F.col(label) == minority).select(id_col, *columns)
-    nn = nearest_neighbours(pos, id_col, columns, k, seed)
-    per, extra = divmod(s, m)
-    ranked = rank_by_hash(pos, [], hash_order(seed, id_col), name="_r")
-    owed = F.lit(per) + (F.col("_r") < extra).cast("int")
-    # sequence(1, 0) would count down, so rows owed nothing get an empty array.
-    made = ranked.withColumn("_j", F.explode(F.when(owed >= 1, F.sequence(F.lit(1), owed))
-                                             .otherwise(F.array().cast("array<int>"))))
-    kk = nn.groupBy(id_col).agg(F.max("rank").alias("_k"))
-    made = made.join(kk, id_col).withColumn(
-        "rank", (F.floor(_unit_hash(F.lit(seed), F.col(id_col), F.col("_j")) * F.col("_k")) + 1).cast("int"))
-    made = made.join(nn, [id_col, "rank"]).join(
-        pos.select(F.col(id_col).alias("nn_id"), *[F.col(c).alias(f"n_{c}") for c in columns]), "nn_id")
-    gap = _unit_hash(F.lit(seed + 1), F.col(id_col), F.col("_j"))
-    synthetic = made.select(F.lit(None).cast(df.schema[id_col].dataType).alias(id_col),
+    k = min(k, m - 1)
+    vectors, nn = nearest_neighbours(df.where(F.col(label) == minority), columns, k, seed=seed)
+    ordered = vectors.withColumn("_h", hash_order(seed, "vid"))
+    ordered = prefix_sums(ordered, [], "_h", {"w": "_cum"}, bucket=hash_bucket(F.col("_h")))
+    share = "CAST({s} AS DECIMAL(38, 0)) * CAST({c} AS DECIMAL(38, 0)) div {m}"
+    owed = F.expr(share.format(s=s, c="_cum", m=m)) - F.expr(share.format(s=s, c="_cum - w", m=m))
+    ordered = ordered.withColumn("_owed", owed.cast("long")).where(F.col("_owed") > 0)
+    lists = nn.groupBy("vid").agg(F.collect_list(F.struct("lo", "hi", *[f"n_{c}" for c in columns])).alias("_nb"))
+    made = ordered.join(lists, "vid")
+    chunks = F.expr(f"(_owed - 1) div {SYNTHETIC_CHUNK}")
+    made = made.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), chunks)))
+    made = made.repartition("vid", "_chunk")
+    first = F.col("_chunk") * SYNTHETIC_CHUNK + 1
+    made = made.withColumn("_j", F.explode(F.sequence(first, F.least(first + SYNTHETIC_CHUNK - 1, F.col("_owed")))))
+    rank = (F.floor(_unit_hash(F.lit(seed), F.col("vid"), F.col("_j")) * k) + 1).cast("long")
+    made = made.withColumn("_n", F.filter("_nb", lambda e: (e["lo"] <= rank) & (e["hi"] >= rank))[0])
+    gap = _unit_hash(F.lit(seed + 1), F.col("vid"), F.col("_j"))
+    synthetic = made.select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in keep],
                             F.lit(minority).cast(df.schema[label].dataType).alias(label),
-                            *[(F.col(c) + gap * (F.col(f"n_{c}") - F.col(c))).alias(c) for c in columns],
+                            *[(F.col(c) + gap * (F.col("_n")[f"n_{c}"] - F.col(c))).alias(c) for c in columns],
                             F.lit(True).alias("is_synthetic"))
     return base.unionByName(synthetic)

@@ -224,7 +224,7 @@ def smote_job(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) ->
     """Oversample churners of the training month with interpolated synthetic rows until the classes balance."""
     df = _labelled(spark, data_dir).select(
         "numero_de_cliente", "target", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SMOTE_COLUMNS])
-    out = smote(df, "numero_de_cliente", "target", SMOTE_COLUMNS, k, seed)
+    out = smote(df, "target", SMOTE_COLUMNS, k, seed, keep=["numero_de_cliente"])
     return out.select("numero_de_cliente", "target", "is_synthetic", *SMOTE_COLUMNS)
 
 
