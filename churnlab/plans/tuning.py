@@ -55,12 +55,13 @@ def propose(xs: np.ndarray, ys: np.ndarray, rng: np.random.Generator, candidates
     mu_y, sd_y = ys.mean(), ys.std() or 1.0
     y = (ys - mu_y) / sd_y
     k = matern32(xs, xs) + 1e-6 * np.eye(len(xs))
-    chol = np.linalg.cholesky(k)
-    alpha = np.linalg.solve(chol.T, np.linalg.solve(chol, y))
+    # The trial matrix is small (one row per trial); products with the candidate pool use einsum, which keeps
+    # them off the threaded BLAS path that can stall inside a process that also runs a Spark session.
+    k_inv = np.linalg.inv(k)
+    alpha = np.einsum("ij,j->i", k_inv, y)
     ks = matern32(pool, xs)
-    mean = ks @ alpha
-    v = np.linalg.solve(chol, ks.T)
-    sd = np.sqrt(np.clip(1.0 - (v * v).sum(axis=0), 1e-12, None))
+    mean = np.einsum("ij,j->i", ks, alpha)
+    sd = np.sqrt(np.clip(1.0 - np.einsum("ij,jk,ik->i", ks, k_inv, ks), 1e-12, None))
     best = y.max()
     z = (mean - best) / sd
     pdf = np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
@@ -81,7 +82,7 @@ def history(spark: SparkSession, data_dir: str, study: str, table: str) -> list[
 
 
 def bayesian_search(spark: SparkSession, data_dir: str, study: str = "bo-light-gbm-p000", new_trials: int = 1,
-                    max_rounds: int = 300, seed: int = 1, output: str | None = None) -> DataFrame:
+                    max_rounds: int = 100, seed: int = 1, output: str | None = None) -> DataFrame:
     """Run ``new_trials`` more trials of the search and return the whole trial table of the study."""
     root = output or job_folder(spark, "bayesian_search")
     table = os.path.join(root, "trials")
