@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlab.session import materialize
+
 # Distinct points per k-d leaf that the tree aims for; one leaf's pairwise distances are computed in one task.
 LEAF_SIZE = 4096
 # Largest sample collected to the driver to place the k-d splits.
@@ -152,9 +154,9 @@ def nearest_neighbours(points: DataFrame, columns: list[str], k: int, leaf_size:
     k nearest other points that the neighbour's copies occupy (a vector's own extra copies come first, at
     distance 0). Ties at the k-th distance are broken by ``nid``.
     """
-    vectors = points.select(*[F.col(c).cast("double").alias(c) for c in columns]) \
-        .groupBy(*columns).agg(F.count(F.lit(1)).alias("w")) \
-        .withColumn("vid", F.xxhash64(*columns)).checkpoint()
+    vectors = materialize(points.select(*[F.col(c).cast("double").alias(c) for c in columns])
+                          .groupBy(*columns).agg(F.count(F.lit(1)).alias("w"))
+                          .withColumn("vid", F.xxhash64(*columns)))
     stats = vectors.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("vid").alias("ids"),
                         F.sum("w").alias("m")).first()
     if stats["n"] != stats["ids"]:
@@ -178,12 +180,12 @@ def nearest_neighbours(points: DataFrame, columns: list[str], k: int, leaf_size:
             yield b.assign(leaf=leaf_of(tree.value, b[columns].to_numpy(dtype=np.float64)).astype(np.int32))
 
     placed = vectors.mapInPandas(assign, f"{', '.join(f'{c} double' for c in columns)}, w long, vid long, leaf int")
-    placed = placed.checkpoint()
+    placed = materialize(placed)
 
     def local(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_nearest_in(pdf, pdf, columns, k, own=True), columns=schema.fieldNames())
 
-    own = placed.groupBy("leaf").applyInPandas(local, schema).checkpoint()
+    own = materialize(placed.groupBy("leaf").applyInPandas(local, schema))
     # Radius of each vector: the distance at which its own leaf already holds k other points, else unbounded.
     radius = own.groupBy("vid").agg(F.sum("cnt").alias("_c"), F.max("dist").alias("_r")).select(
         "vid", F.when(F.col("_c") >= k, F.col("_r")).otherwise(F.lit(float("inf"))).alias("radius"))

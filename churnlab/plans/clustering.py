@@ -14,6 +14,7 @@ from churnlab.operators.moments import pairwise_correlations
 from churnlab.operators.ranking import hash_order
 from churnlab.sources.snapshot import FEATURE_COLUMNS, KEY, load_current, month, with_target
 from churnlab.sources.tables import table_path
+from churnlab.session import materialize
 
 TRAIN_MONTH = 202009
 PROFILE_COLUMNS = ["mcuentas_saldo", "mpasivos_margen", "mrentabilidad", "ctrx_quarter", "cproductos", "cliente_edad"]
@@ -25,7 +26,7 @@ def _rows(spark: SparkSession, data_dir: str, columns: list[str] = PROFILE_COLUM
 
 
 def _standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.zscore(_rows(spark, data_dir), PROFILE_COLUMNS, [*KEY, "target"]).checkpoint()
+    return materialize(U.zscore(_rows(spark, data_dir), PROFILE_COLUMNS, [*KEY, "target"]))
 
 
 def pca_variables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def outlier_filter(spark: SparkSession, data_dir: str, max_score: float = 0.6) -
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.vectors(_standard(spark, data_dir), PROFILE_COLUMNS, [*KEY, "target"]).checkpoint()
+    return materialize(U.vectors(_standard(spark, data_dir), PROFILE_COLUMNS, [*KEY, "target"]))
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 11) -> DataFrame:

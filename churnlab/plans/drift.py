@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.operators.drift import ks_test, long_values, psi, side_counts
-from churnlab.session import job_folder
+from churnlab.session import job_folder, materialize
 from churnlab.sources.csv import write_csv
 from churnlab.sources.snapshot import CURRENT_ROWS_SQL, FEATURE_COLUMNS, load_current, nan_sql
 from churnlab.sources.tables import table_path
@@ -20,11 +20,15 @@ DRIFT_REPORT_SCHEMA = "feature string, k_test_p_value double, k_test_h0_rejected
 
 def month_counts(spark: SparkSession, data_dir: str, baseline: int = BASELINE_MONTH,
                  compared: int = COMPARED_MONTH, features: list[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Value counts of every feature in the two months (NULL as 0, NaN dropped), one long table for all."""
+    """Value counts of every feature in the two months (NULL as 0, NaN dropped), one long table for all.
+
+    The table is written once to the checkpoint folder: KS and PSI read it several times (cumulative sums,
+    totals, decile edges, bins), and each read would otherwise rescan and re-deduplicate the snapshot.
+    """
     cur = load_current(spark, table_path(data_dir, "monthly_snapshot")).where(
         F.col("foto_mes").isin(baseline, compared))
     cur = cur.withColumn("side", F.when(F.col("foto_mes") == baseline, F.lit(1)).otherwise(F.lit(2)))
-    return side_counts(long_values(cur, features, ids=["side"]))
+    return materialize(side_counts(long_values(cur, features, ids=["side"])))
 
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from churnlab.operators import models as MD
 from churnlab.operators.ranking import hash_order, rank_by_hash
 from churnlab.plans.preparation import random_split, stratified_folds
 from churnlab.plans.trials import METRICS, PARAMS, best_complete_trial, mean_fold_metrics, median_band
-from churnlab.session import job_folder
+from churnlab.session import job_folder, materialize
 from churnlab.sources.csv import write_csv
 from churnlab.sources.snapshot import CHURN_LATER, KEY, LABEL, load_current, month, with_target
 from churnlab.sources.tables import read_table, table_path
@@ -44,7 +44,7 @@ def _labelled_vectors(spark: SparkSession, data_dir: str, extra: list[str] = ())
     train = _train(spark, data_dir)
     feats = MD.model_features(train)
     # Checkpointed once: every fit and evaluation reuses the vectors instead of re-running the snapshot plan.
-    return MD.assemble(train, feats, [*KEY, "target", LABEL, *extra]).checkpoint(), feats
+    return materialize(MD.assemble(train, feats, [*KEY, "target", LABEL, *extra])), feats
 
 
 def _write_json(spark: SparkSession, path: str, record: dict) -> None:
@@ -104,7 +104,7 @@ def holdout_evaluate(spark: SparkSession, data_dir: str, threshold: float = TREE
 def cv_learning_curve(spark: SparkSession, data_dir: str, k: int = 10, rounds: int = 20) -> DataFrame:
     """Per iteration, mean and sample deviation over folds of training and validation log-loss."""
     vec, _ = _labelled_vectors(spark, data_dir)
-    folded = stratified_folds(vec, k, 1).checkpoint()
+    folded = materialize(stratified_folds(vec, k, 1))
 
     def run(f):
         def job():
@@ -189,7 +189,7 @@ def _adversarial_vectors(spark: SparkSession, data_dir: str, drop: tuple = ()) -
     cur = _current(spark, data_dir).where(F.col("foto_mes").isin(TRAIN_MONTH, SCORE_MONTH))
     cur = cur.withColumn("is_train", (F.col("foto_mes") == TRAIN_MONTH).cast("int"))
     feats = MD.model_features(cur, exclude=drop)
-    return MD.assemble(cur, feats, [*KEY, "is_train"]).checkpoint(), feats
+    return materialize(MD.assemble(cur, feats, [*KEY, "is_train"])), feats
 
 
 def _adversarial_cv(folded: DataFrame, k: int, drop_index: int | None = None, feats: list[str] = ()):
@@ -218,7 +218,7 @@ def _adversarial_cv(folded: DataFrame, k: int, drop_index: int | None = None, fe
 
 def _folded_months(spark: SparkSession, data_dir: str, k: int = 10):
     vec, feats = _adversarial_vectors(spark, data_dir)
-    return stratified_folds(vec, k, 1, label="is_train").checkpoint(), feats
+    return materialize(stratified_folds(vec, k, 1, label="is_train")), feats
 
 
 def adversarial_validation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -259,7 +259,7 @@ def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, output: str |
     metrics and mean metrics are written; ``chosen`` marks the setting picked near the median F2 gap.
     """
     vec, _ = _labelled_vectors(spark, data_dir)
-    folded = stratified_folds(vec, k, 1).checkpoint()
+    folded = materialize(stratified_folds(vec, k, 1))
     combos = [(f, d, e) for f in range(1, k + 1) for d in (2, 3) for e in (0.3, 0.7)]
 
     def run(f, d, e):
@@ -323,7 +323,7 @@ def cv_trial(spark: SparkSession, data_dir: str, rate: float = 0.0970571, output
              cap: int = 1000) -> DataFrame:
     """One tuning trial: three stratified folds, depth 3, 36 bins, patience floor(50 + 5 / rate) rounds."""
     vec, _ = _labelled_vectors(spark, data_dir)
-    folded = stratified_folds(vec, 3, 1).checkpoint()
+    folded = materialize(stratified_folds(vec, 3, 1))
     patience = math.floor(50 + 5 / rate)
     params = {"learning_rate": rate, "max_depth": 3, "max_bin": 36, "seed": 1}
     r = cross_validated_trial(spark, folded, 3, params, patience, cap)
@@ -349,8 +349,8 @@ def champion_refit(spark: SparkSession, data_dir: str, threshold: float = REFIT_
     count positives on both months, write the contact list and append the run to the run log."""
     champs = best_complete_trial(read_table(spark, data_dir, "tuning_trials")).collect()
     vec, feats = _labelled_vectors(spark, data_dir)
-    vec = vec.checkpoint()
-    score = _score_month(spark, data_dir, feats).checkpoint()
+    vec = materialize(vec)
+    score = materialize(_score_month(spark, data_dir, feats))
     root = output or job_folder(spark, "champion_refit")
 
     def run(c):
@@ -396,7 +396,7 @@ def binned_boosted_trees(spark: SparkSession, data_dir: str, rate: float = 0.097
     train = _train(spark, data_dir)
     feats = MD.model_features(train)
     parts = random_split(train, 0.2, 1, by=["target"], first="val", rest="fit")
-    vec = MD.assemble(parts, feats, [*KEY, "target", "split"], categorical=CATEGORICAL_CODES).checkpoint()
+    vec = materialize(MD.assemble(parts, feats, [*KEY, "target", "split"], categorical=CATEGORICAL_CODES))
     fit = vec.where(F.col("split") == "fit")
     counts = {r["target"]: r["count"] for r in fit.groupBy("target").count().collect()}
     n = sum(counts.values())

@@ -13,6 +13,7 @@ from churnlab.operators.ranking import hash_order, rank_by_hash, row_numbers
 from churnlab.operators.sampling import attach_totals, smote
 from churnlab.sources.snapshot import CURRENT_ROWS_SQL, KEY, LABEL, load_current, month, with_target
 from churnlab.sources.tables import table_path
+from churnlab.session import materialize
 
 TRAIN_MONTH = 202009
 SCORE_MONTH = 202011
@@ -233,7 +234,7 @@ def per_fold_apply(df: DataFrame, k: int, seed: int, fn, label: str = "target")
 
     The folded table is checkpointed once, so each call reads it instead of recomputing the folds.
     """
-    folded = stratified_folds(df, k, seed, label=label).checkpoint()
+    folded = materialize(stratified_folds(df, k, seed, label=label))
     parts = [fn(f, folded.where(F.col("fold") != f).drop("fold"), folded.where(F.col("fold") == f).drop("fold"))
              for f in range(1, k + 1)]
     out = parts[0]

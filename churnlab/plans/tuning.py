@@ -20,7 +20,7 @@ from churnlab.functions.distributions import norm_cdf
 from churnlab.plans.modeling import _labelled_vectors, cross_validated_trial
 from churnlab.plans.preparation import stratified_folds
 from churnlab.plans.trials import complete_attempts
-from churnlab.session import job_folder
+from churnlab.session import job_folder, materialize
 from churnlab.sources.tables import read_table
 
 # Tuned parameters that MLlib's booster applies, with their search bounds and whether they are integers.
@@ -87,7 +87,7 @@ def bayesian_search(spark: SparkSession, data_dir: str, study: str = "bo-light-g
     root = output or job_folder(spark, "bayesian_search")
     table = os.path.join(root, "trials")
     vec, _ = _labelled_vectors(spark, data_dir)
-    folded = stratified_folds(vec, 3, seed).checkpoint()
+    folded = materialize(stratified_folds(vec, 3, seed))
     rng = np.random.default_rng(seed)
     for _ in range(new_trials):
         past = history(spark, data_dir, study, table)

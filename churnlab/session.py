@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing and skew-join splitting), UTC timestamps, Arrow
 # transfer for the few pandas steps, and no web UI.
@@ -55,3 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "churnlab", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Later stages that read it several times scan the copy instead of recomputing its lineage, and a lost
+    executor does not send the job back to the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
