@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.operators import metrics as M
+from churnlab.session import materialize
 from churnlab.sources.scores import SCORED_ROWS_SQL, scored_rows
 from churnlab.sources.snapshot import CHURN_LATER, CURRENT_ROWS_SQL, LABEL, load_current
 from churnlab.sources.tables import read_table, table_path
@@ -22,6 +23,13 @@ def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(read_table(spark, data_dir, "model_scores"), current)
 
 
+def load_scored_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored rows written once to the checkpoint folder, for jobs that read them several times (bucket
+    edges, per-bucket windows, bucket totals): each read then scans the small copy instead of re-joining the
+    scores with the deduplicated snapshot."""
+    return materialize(load_scored(spark, data_dir))
+
+
 def _decided(spark: SparkSession, data_dir: str, threshold: float = M.CONTACT_THRESHOLD) -> DataFrame:
     scored = load_scored(spark, data_dir)
     return scored.withColumn("pred", M.predict(F.col("score"), threshold))
@@ -91,15 +99,15 @@ def gain_at_threshold(spark: SparkSession, data_dir: str, thresholds=(0.02, 0.03
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.roc_points(load_scored(spark, data_dir), RUN)
+    return M.roc_points(load_scored_once(spark, data_dir), RUN)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.roc_auc(load_scored(spark, data_dir), RUN)
+    return M.roc_auc(load_scored_once(spark, data_dir), RUN)
 
 
 def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.youden_cutoffs(load_scored(spark, data_dir), RUN)
+    return M.youden_cutoffs(load_scored_once(spark, data_dir), RUN)
 
 
 def max_auc_threshold(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:

@@ -13,6 +13,7 @@ from churnlab.operators import profile as P
 from churnlab.operators.drift import long_values
 from churnlab.operators.moments import pairwise_correlations
 from churnlab.operators.ranking import value_ranks
+from churnlab.session import materialize
 from churnlab.sources.snapshot import CURRENT_ROWS_SQL, FEATURE_COLUMNS, load_current, month, nan_sql
 from churnlab.sources.tables import table_path
 
@@ -28,7 +29,7 @@ def _month(spark: SparkSession, data_dir: str, foto_mes: int | None = TRAIN_MONT
 
 
 def central_tendency(spark: SparkSession, data_dir: str, column: str = "mcuentas_saldo") -> DataFrame:
-    long = long_values(_month(spark, data_dir), [column], null_as=0.0)
+    long = materialize(long_values(_month(spark, data_dir), [column], null_as=0.0))
     return P.central_tendency(long, ["feature"]).drop("feature")
 
 
@@ -43,7 +44,8 @@ def kernel_density(spark: SparkSession, data_dir: str, column: str = "cliente_ed
 
 
 def box_stats(spark: SparkSession, data_dir: str, columns: list[str] = TEST_COLUMNS) -> DataFrame:
-    long = long_values(_month(spark, data_dir), columns, null_as=None)
+    # Quartiles, whiskers and outliers each read the values; they read one written copy of the long form.
+    long = materialize(long_values(_month(spark, data_dir), columns, null_as=None))
     return P.box_stats(long, ["feature"]).select("feature", "lower_hinge", "median", "upper_hinge", "lower_whisker",
                                                  "upper_whisker", "outliers")
 
