@@ -67,7 +67,8 @@ def filter_by_score(spark: SparkSession, data_dir: str, max_score: float = 0.5)
 
 
 # Reference SQL (DuckDB dialect).
-_TRAIN = f"""WITH {CURRENT_ROWS_SQL}, train AS (SELECT * FROM cur WHERE foto_mes = {TRAIN_MONTH} AND target IS NOT NULL)"""
+_TRAIN = f"""WITH {CURRENT_ROWS_SQL},
+train AS (SELECT * FROM cur WHERE foto_mes = {TRAIN_MONTH} AND target IS NOT NULL)"""
 _NUMERIC = [n for n, k in SNAPSHOT_COLUMNS if k in ("int", "long", "double")]
 
 FEATURE_LABEL_SPLIT_SQL = f"""{_TRAIN}
