@@ -7,13 +7,16 @@ the schema on the driver and the filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.plans.preparation import SCORE_MONTH, TRAIN_MONTH
 from churnlab.sources.scores import RUN_KEY, best_scores
-from churnlab.sources.snapshot import CURRENT_ROWS_SQL, LABEL, SNAPSHOT_COLUMNS, load_current, month, with_target
+from churnlab.sources.snapshot import (CURRENT_ROWS_SQL, FEATURE_COLUMNS, KEY, LABEL, SNAPSHOT_COLUMNS, load_current,
+                                      month, with_target)
 from churnlab.sources.tables import read_table, table_path
 
 # Columns that describe how a row was delivered rather than the customer; never model inputs.
@@ -66,6 +69,37 @@ def filter_by_score(spark: SparkSession, data_dir: str, max_score: float = 0.5)
     return best.where(F.col("score") <= F.lit(max_score)).drop("score")
 
 
+def encode_strings(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``<column>_code``: 1-based ordinal codes in alphabetical order of each string column's values.
+
+    MLlib's indexer finds the distinct values with one aggregation and keeps only them on the driver, so it suits
+    categorical columns. NULL stays NULL.
+    """
+    if not columns:
+        return df
+    indexer = StringIndexer(inputCols=columns, outputCols=[f"_{c}_index" for c in columns],
+                            stringOrderType="alphabetAsc", handleInvalid="keep")
+    coded = indexer.fit(df).transform(df)
+    for c in columns:
+        coded = coded.withColumn(f"{c}_code", F.when(F.col(c).isNotNull(), F.col(f"_{c}_index").cast("int") + 1)) \
+            .drop(f"_{c}_index")
+    return coded
+
+
+def numeric_matrix(df: DataFrame, columns: list[str], name: str = "features") -> DataFrame:
+    """Assemble ``columns`` into one vector column; NULL cells become NaN."""
+    cast = df.withColumns({c: F.col(c).cast("double") for c in columns})
+    return VectorAssembler(inputCols=columns, outputCol=name, handleInvalid="keep").transform(cast)
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled training month as model input: the class label as an ordinal code and every numeric
+    feature in one vector (returned as an array so it can be stored and compared)."""
+    rows = encode_strings(_train(spark, data_dir), [LABEL])
+    matrix = numeric_matrix(rows, FEATURE_COLUMNS)
+    return matrix.select(*KEY, f"{LABEL}_code", vector_to_array("features").alias("features"))
+
+
 # Reference SQL (DuckDB dialect).
 _TRAIN = f"""WITH {CURRENT_ROWS_SQL},
 train AS (SELECT * FROM cur WHERE foto_mes = {TRAIN_MONTH} AND target IS NOT NULL)"""
@@ -84,3 +118,10 @@ FROM cur WHERE foto_mes = {SCORE_MONTH}"""
 FILTER_BY_SCORE_SQL = f"""
 SELECT {", ".join(RUN_KEY)} FROM model_scores WHERE numero_de_cliente <> 0
 GROUP BY ALL HAVING max(CASE WHEN NOT isnan(score) THEN score END) <= 0.5"""
+
+ENCODE_FEATURES_SQL = f"""{_TRAIN},
+codes AS (SELECT {LABEL}, CAST(row_number() OVER (ORDER BY {LABEL}) AS INTEGER) AS code
+          FROM (SELECT DISTINCT {LABEL} FROM train WHERE {LABEL} IS NOT NULL))
+SELECT {", ".join(KEY)}, codes.code AS {LABEL}_code,
+       [{", ".join(f"coalesce(CAST({c} AS DOUBLE), 'NaN'::DOUBLE)" for c in FEATURE_COLUMNS)}] AS features
+FROM train LEFT JOIN codes USING ({LABEL})"""

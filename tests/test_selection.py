@@ -13,6 +13,7 @@ CASES = [
     ("select_numeric", S.SELECT_NUMERIC_SQL, True),
     ("align_columns", S.ALIGN_COLUMNS_SQL, True),
     ("filter_by_score", S.FILTER_BY_SCORE_SQL, False),
+    ("encode_features", S.ENCODE_FEATURES_SQL, True),
 ]
 
 
@@ -45,3 +46,10 @@ def test_evaluator_reads_probability_vectors(spark):
     # tp = 1, fn = 1, fp = 1: 5 / (5 + 4 + 1)
     assert ThresholdedFBetaEvaluator().evaluate(df) == pytest.approx(0.5)
     assert ThresholdedFBetaEvaluator().evaluate(df.limit(0)) == 0.0
+
+
+def test_string_codes_are_alphabetical_and_keep_null(spark):
+    # made-up categories, one NULL
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("a",)], "s string")
+    got = sorted(S.encode_strings(df, ["s"]).collect(), key=lambda r: (r["s"] is None, r["s"] or ""))
+    assert [(r["s"], r["s_code"]) for r in got] == [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, None)]
