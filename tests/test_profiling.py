@@ -56,3 +56,11 @@ def test_qq_points_brute_force(spark, sf001):
         slope = (q3 - q1) / (z3 - z1)
         assert mine[0][3] == pytest.approx(slope, rel=1e-9)
         assert mine[0][4] == pytest.approx(q1 - slope * z1, rel=1e-9, abs=1e-12)
+
+
+def test_per_column_apply_keeps_all_null_columns(spark):
+    from pyspark.sql import functions as F
+    from churnlab.plans.profiling import per_column_apply
+    df = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    got = {r["feature"]: r["mean"] for r in per_column_apply(df, ["a", "b"], F.avg, "mean").collect()}
+    assert got == {"a": 2.0, "b": None}
