@@ -81,9 +81,12 @@ def threshold_sweep(df: DataFrame, by: list[str], score: str = "score", actual:
     counts = (df.withColumn("_k", grid_index(F.col(score), steps, inclusive))
               .groupBy(*by, "_k")
               .agg(F.count_if(F.col(actual) == 1).alias("_pos"), F.count_if(F.col(actual) == 0).alias("_neg")))
-    grid = (counts.select(*by).distinct()
-            .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))))
-    dense = grid.join(counts, [*by, "_k"], "left").fillna(0, ["_pos", "_neg"])
+    # One row per group holding at most ``steps`` counts, expanded to the dense grid: the counts are read once.
+    per_group = counts.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("_k", F.struct("_pos", "_neg")))).alias("_m"))
+    grid = per_group.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+    dense = grid.select(*by, "_k", F.coalesce(F.col("_m")[F.col("_k")]["_pos"], F.lit(0)).alias("_pos"),
+                        F.coalesce(F.col("_m")[F.col("_k")]["_neg"], F.lit(0)).alias("_neg"))
     down = Window.partitionBy(*by).orderBy(F.col("_k").desc()).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*by)
     swept = dense.select(
