@@ -112,7 +112,8 @@ def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_auc_threshold(spark: SparkSession, data_dir: str, steps: int = 100) -> DataFrame:
     """Grid threshold with the best AUC of 0/1 predictions per run; 0.5 when no threshold beats 0.5."""
-    swept = M.threshold_sweep(load_scored(spark, data_dir), RUN, steps=steps)
+    # runs x steps rows, read twice below (the best threshold and the value at 0.5)
+    swept = materialize(M.threshold_sweep(load_scored(spark, data_dir), RUN, steps=steps))
     swept = swept.withColumn("auc", M.hard_auc_expr())
     best = M.flag_first_best(swept, RUN, F.coalesce(F.col("auc"), F.lit(-1.0))).where("best")
     fallback = F.coalesce(F.col("auc"), F.lit(0.0)) <= F.lit(0.5)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators.ranking import prefix_sums
+from churnlab.session import materialize
 from churnlab.sources.collections import frequency_table, read_documents, valid_frequencies
 from churnlab.sources.tables import table_path
 
@@ -44,7 +45,8 @@ def freq_table_histogram(spark: SparkSession, data_dir: str, collection: str = "
                          width: float = 5.0, origin: float = 0.0) -> DataFrame:
     """Fixed-width histogram of a frequency table (each value counted ``frequency`` times), with the table's
     weighted mean, weighted median, minimum and maximum on every bin row."""
-    docs = valid_frequencies(_documents(spark, data_dir)).where(F.col("collection") == F.lit(collection))
+    # The collection's documents feed the bins, the summary and the median; they are written once.
+    docs = materialize(valid_frequencies(_documents(spark, data_dir)).where(F.col("collection") == F.lit(collection)))
     lower = F.floor((F.col("value") - F.lit(origin)) / F.lit(width)) * F.lit(width) + F.lit(origin)
     bins = docs.groupBy(lower.cast("double").alias("lower")).agg(F.sum("frequency").cast("long").alias("count"))
     summary = weighted_summary(docs, ["collection"]).join(weighted_median(docs, ["collection"]), "collection")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from churnlab.operators.ranking import hash_order, rank_by_hash, row_numbers
 from churnlab.operators.sampling import attach_totals, smote
+from churnlab.session import materialize
 from churnlab.sources.snapshot import CURRENT_ROWS_SQL, KEY, LABEL, load_current, month, with_target
 from churnlab.sources.tables import table_path
-from churnlab.session import materialize
 
 TRAIN_MONTH = 202009
 SCORE_MONTH = 202011
@@ -65,7 +65,7 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Numbers are assigned within each month by bucketed windows, and month offsets come from month counts.
     """
-    cur = _current(spark, data_dir).select(*KEY)
+    cur = materialize(_current(spark, data_dir).select(*KEY))
     within = row_numbers(cur, ["foto_mes"], ["numero_de_cliente"], name="_i")
     sizes = cur.groupBy("foto_mes").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("foto_mes").rowsBetween(Window.unboundedPreceding, -1)

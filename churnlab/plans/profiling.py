@@ -39,7 +39,7 @@ def histogram(spark: SparkSession, data_dir: str, column: str = "ctrx_quarter",
 
 
 def kernel_density(spark: SparkSession, data_dir: str, column: str = "cliente_edad") -> DataFrame:
-    long = long_values(_month(spark, data_dir), [column], null_as=None)
+    long = materialize(long_values(_month(spark, data_dir), [column], null_as=None))
     return P.gaussian_kde(long, ["feature"]).select("x", "density")
 
 
@@ -75,7 +75,7 @@ def per_column_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qq_points(spark: SparkSession, data_dir: str, columns: list[str] = ("mcuentas_saldo", "ctrx_quarter")) -> DataFrame:
     """Normal Q-Q points of standardised columns, with the line through the quartiles on every row."""
-    long = long_values(_month(spark, data_dir), list(columns), null_as=None, drop_nan=False)
+    long = materialize(long_values(_month(spark, data_dir), list(columns), null_as=None, drop_nan=False))
     moments = long.groupBy("feature").agg(F.avg("value").alias("_m"), F.stddev_samp("value").alias("_s"))
     std = long.join(moments, "feature").select("feature", ((F.col("value") - F.col("_m")) / F.col("_s")).alias("value"))
     ranks = value_ranks(std, ["feature"], "value")
@@ -95,7 +95,8 @@ def correlated_columns(spark: SparkSession, data_dir: str, cutoff: float = 0.8,
     """Columns to drop: in each pair with |r| above the cut-off, the one with the larger mean absolute
     correlation (the later column on ties). Correlations are pairwise complete, built from one distributed
     pass of co-moment sums."""
-    pairs = pairwise_correlations(_month(spark, data_dir), features)
+    # One row per column pair; written once because the selection below reads it four times.
+    pairs = materialize(pairwise_correlations(_month(spark, data_dir), features))
     order = {c: i for i, c in enumerate(features)}
     pos = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
     both = pairs.select("a", "b", "r").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
