@@ -24,6 +24,11 @@ from churnlab.session import materialize
 LEAF_SIZE = 4096
 # Largest sample collected to the driver to place the k-d splits.
 SAMPLE_ROWS = 200_000
+# Most probing points handled against one leaf in one task; a leaf probed by more is split into that many groups,
+# each with its own copy of the leaf's points.
+PROBES_PER_TASK = 4096
+# Most leaves for which the table of per-leaf group counts is broadcast (one small row per leaf).
+BROADCAST_LEAVES = 1_000_000
 # Query rows per block of the in-leaf distance computation (bounds memory to block x leaf x dimensions).
 _CELLS_PER_BLOCK = 4_000_000
 
@@ -145,7 +150,7 @@ def _nearest_in(points: pd.DataFrame, queries: pd.DataFrame, columns: list[str],
 
 
 def nearest_neighbours(points: DataFrame, columns: list[str], k: int, leaf_size: int = LEAF_SIZE,
-                       seed: int = 1) -> tuple[DataFrame, DataFrame]:
+                       seed: int = 1, probes_per_task: int = PROBES_PER_TASK) -> tuple[DataFrame, DataFrame]:
     """Exact k nearest other points by Euclidean distance, on distinct vectors.
 
     Returns ``(vectors, neighbours)``. ``vectors`` holds one row per distinct vector: ``vid`` (a 64-bit hash of
@@ -208,7 +213,15 @@ def nearest_neighbours(points: DataFrame, columns: list[str], k: int, leaf_size:
             return pd.DataFrame([], columns=schema.fieldNames())
         return pd.DataFrame(_nearest_in(pts, qs, columns, k, own=False), columns=schema.fieldNames())
 
-    far = placed.groupBy("leaf").cogroup(sent.groupBy("leaf")).applyInPandas(remote, schema)
+    sent = materialize(sent)
+    # Split heavily probed leaves: probing points are salted into groups of at most ``probes_per_task`` and the
+    # leaf's points are copied once per group, so no task holds an unbounded number of probes.
+    groups = materialize(sent.groupBy("leaf").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(probes_per_task)).cast("int").alias("_s")))
+    groups = F.broadcast(groups) if leaves <= BROADCAST_LEAVES else groups
+    sent = sent.join(groups, "leaf").withColumn("_salt", F.pmod(F.xxhash64("vid"), F.col("_s")).cast("int"))
+    copies = placed.join(groups, "leaf").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+    far = copies.groupBy("leaf", "_salt").cogroup(sent.groupBy("leaf", "_salt")).applyInPandas(remote, schema)
     cands = own.unionByName(far)
     w = Window.partitionBy("vid").orderBy("dist", "nid").rowsBetween(Window.unboundedPreceding, 0)
     ranked = cands.withColumn("hi", F.sum("cnt").over(w)).withColumn("lo", F.col("hi") - F.col("cnt") + 1)

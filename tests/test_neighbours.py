@@ -34,12 +34,12 @@ def _brute_k_distances(pts, k):
     return out
 
 
-@pytest.mark.parametrize("leaf_size", [16, 4096])
-def test_neighbours_match_brute_force(spark, leaf_size):
+@pytest.mark.parametrize("leaf_size,probes", [(16, 4096), (16, 3), (4096, 4096)])
+def test_neighbours_match_brute_force(spark, leaf_size, probes):
     pts = _points()
     df = spark.createDataFrame(pts, COLS)
     k = 5
-    vectors, nn = nearest_neighbours(df, COLS, k, leaf_size=leaf_size)
+    vectors, nn = nearest_neighbours(df, COLS, k, leaf_size=leaf_size, probes_per_task=probes)
     vec = {r["vid"]: tuple(r[c] for c in COLS) for r in vectors.collect()}
     got = {}
     for r in nn.collect():
