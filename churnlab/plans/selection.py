@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlab.plans.preparation import SCORE_MONTH, TRAIN_MONTH
+from churnlab.plans.runs import latest_run
 from churnlab.sources.scores import RUN_KEY, best_scores
 from churnlab.sources.snapshot import (CURRENT_ROWS_SQL, FEATURE_COLUMNS, KEY, LABEL, SNAPSHOT_COLUMNS, load_current,
                                       month, with_target)
@@ -69,6 +70,24 @@ def filter_by_score(spark: SparkSession, data_dir: str, max_score: float = 0.5)
     return best.where(F.col("score") <= F.lit(max_score)).drop("score")
 
 
+def attach(df: DataFrame, extra: DataFrame, key: list[str]) -> DataFrame:
+    """Bind ``extra``'s columns to ``df`` by ``key``, which must be unique in ``extra``; rows of ``df`` without a
+    match get NULL. This is the distributed form of binding columns by row position: rows have no stable position
+    across partitions, so they are matched by key (a shuffle join, or a broadcast when Spark sees a small side)."""
+    return df.join(extra, key, "left")
+
+
+def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring month's current rows with the best usable score of the most recent run that scored that month
+    attached by customer-month (NULL where the run has none)."""
+    scores = read_table(spark, data_dir, "model_scores")
+    run = latest_run(scores, SCORE_MONTH)
+    # ``run`` holds exactly one row, so broadcasting it is bounded.
+    best = best_scores(scores.join(F.broadcast(run), "run_id")).select(*KEY, "score")
+    cur = load_current(spark, table_path(data_dir, "monthly_snapshot"))
+    return attach(month(cur, SCORE_MONTH), best, KEY)
+
+
 def encode_strings(df: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``<column>_code``: 1-based ordinal codes in alphabetical order of each string column's values.
 
@@ -125,3 +144,11 @@ codes AS (SELECT {LABEL}, CAST(row_number() OVER (ORDER BY {LABEL}) AS INTEGER)
 SELECT {", ".join(KEY)}, codes.code AS {LABEL}_code,
        [{", ".join(f"coalesce(CAST({c} AS DOUBLE), 'NaN'::DOUBLE)" for c in FEATURE_COLUMNS)}] AS features
 FROM train LEFT JOIN codes USING ({LABEL})"""
+
+ATTACH_COLUMNS_SQL = f"""WITH {CURRENT_ROWS_SQL},
+run AS (SELECT run_id FROM model_scores WHERE foto_mes = {SCORE_MONTH} GROUP BY run_id
+        ORDER BY max(scored_at) DESC, run_id DESC LIMIT 1),
+best AS (SELECT numero_de_cliente, foto_mes, max(CASE WHEN NOT isnan(score) THEN score END) AS score
+         FROM model_scores WHERE run_id = (SELECT run_id FROM run) AND numero_de_cliente <> 0 GROUP BY ALL)
+SELECT {", ".join(n for n, _ in SNAPSHOT_COLUMNS)}, best.score
+FROM cur LEFT JOIN best USING (numero_de_cliente, foto_mes) WHERE cur.foto_mes = {SCORE_MONTH}"""

@@ -14,6 +14,7 @@ CASES = [
     ("align_columns", S.ALIGN_COLUMNS_SQL, True),
     ("filter_by_score", S.FILTER_BY_SCORE_SQL, False),
     ("encode_features", S.ENCODE_FEATURES_SQL, True),
+    ("attach_columns", S.ATTACH_COLUMNS_SQL, True),
 ]
 
 
