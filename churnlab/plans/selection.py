@@ -38,9 +38,9 @@ def numeric_columns(df: DataFrame) -> DataFrame:
     return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)])
 
 
-def align_to(df: DataFrame, reference: DataFrame, excluded: list[str]) -> DataFrame:
-    """``df`` with the columns of ``reference`` (minus ``excluded``), in the reference's order."""
-    return df.select(*[c for c in reference.columns if c not in excluded])
+def align_to(df: DataFrame, template: DataFrame, excluded: list[str]) -> DataFrame:
+    """``df`` with the columns of ``template`` (minus ``excluded``), in the template's order."""
+    return df.select(*[c for c in template.columns if c not in excluded])
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
