@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators.ranking import value_ranks
 from churnlab.operators.sampling import attach_totals
+from churnlab.session import materialize
 
 
 def order_statistics(ranks: DataFrame, by: list[str], positions: dict[str, Column]) -> DataFrame:
@@ -80,12 +81,14 @@ def fixed_histogram(long: DataFrame, by: list[str], width: float, origin: float
 def equal_bins(long: DataFrame, by: list[str], bins: int = 10) -> DataFrame:
     """``bins`` equal-width bins from each group's min to max (the max in the last bin), empty bins included;
     constant or empty groups give no rows."""
-    rng = long.groupBy(*by).agg(F.min("value").alias("_min"), F.max("value").alias("_max")) \
+    # Ranges and bins both read the values; they read one written table of per-value counts instead.
+    values = materialize(long.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("_n")))
+    rng = values.groupBy(*by).agg(F.min("value").alias("_min"), F.max("value").alias("_max")) \
         .where(F.col("_min") < F.col("_max"))
     w = (F.col("_max") - F.col("_min")) / F.lit(float(bins))
-    binned = long.join(rng, by).withColumn(
+    binned = values.join(rng, by).withColumn(
         "bin", F.least(F.lit(bins - 1), F.floor((F.col("value") - F.col("_min")) / w)).cast("int"))
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(*by, "bin").agg(F.sum("_n").alias("count"))
     grid = rng.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     out = grid.join(counts, [*by, "bin"], "left").fillna(0, ["count"])
     return out.select(*by, "bin", (F.col("_min") + F.col("bin") * w).alias("lower"),
