@@ -105,15 +105,20 @@ def row_numbers(df: DataFrame, by: list[str], order: list[str], name: str = "ind
     return out.withColumn(name, (F.col("_local") + F.col("_off")).cast("long")).drop("_bucket", "_local", "_off")
 
 
-def rank_by_hash(df: DataFrame, by: list[str], h: Column, name: str = "_rank", digits: int = 3) -> DataFrame:
+def rank_by_hash(df: DataFrame, by: list[str], h: Column, name: str = "_rank", digits: int = 3,
+                 total: str | None = None) -> DataFrame:
     """0-based position of each row in the order of the hash key ``h`` within ``by`` groups (hash ties broken by
-    nothing, so ``h`` must be unique per row). Buckets are hash prefixes, which are uniform by construction."""
+    nothing, so ``h`` must be unique per row). Buckets are hash prefixes, which are uniform by construction.
+
+    With ``total`` the group's row count is added under that name, summed from the bucket totals (no extra pass).
+    """
     staged = df.withColumn("_h", h).withColumn("_bucket", hash_bucket(F.col("_h"), digits))
     w = Window.partitionBy(*by, "_bucket").orderBy("_h")
     staged = staged.withColumn("_local", F.row_number().over(w) - 1)
     totals = staged.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_tot"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_bucket", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
+    extra = [F.sum("_tot").over(Window.partitionBy(*by)).cast("long").alias(total)] if total else []
+    offsets = totals.select(*by, "_bucket", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"), *extra)
     out = staged.join(offsets, [*by, "_bucket"], "left")
     return out.withColumn(name, (F.col("_local") + F.col("_off")).cast("long")).drop("_h", "_bucket", "_local",
                                                                                       "_off")

@@ -79,8 +79,7 @@ def random_split(df: DataFrame, p: float, seed: int, key: list[str] = KEY, by: l
     """Exactly ``floor(p * n)`` rows (per ``by`` group) labelled ``first`` and the rest ``rest``, chosen by the
     seeded key hash only."""
     by = by or []
-    ranked = rank_by_hash(df, by, hash_order(seed, *key))
-    ranked = attach_totals(ranked, by, [F.count(F.lit(1)).alias("_n")])
+    ranked = rank_by_hash(df, by, hash_order(seed, *key), total="_n")
     cut = F.floor(F.col("_n") * F.lit(float(p)))
     return ranked.withColumn("split", F.when(F.col("_rank") < cut, F.lit(first)).otherwise(F.lit(rest))) \
         .drop("_rank", "_n")
@@ -139,8 +138,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_balance(spark: SparkSession, data_dir: str, val_share: float = 0.2) -> DataFrame:
     """Size share and positive rate per split; validation is the ``floor(0.2 n)`` smallest md5 of the customer."""
     df = _labelled(spark, data_dir).select(*KEY, "target")
-    ranked = rank_by_hash(df, [], F.md5(F.col("numero_de_cliente").cast("string")))
-    ranked = attach_totals(ranked, [], [F.count(F.lit(1)).alias("_n")])
+    ranked = rank_by_hash(df, [], F.md5(F.col("numero_de_cliente").cast("string")), total="_n")
     ranked = ranked.withColumn("split", F.when(F.col("_rank") < F.floor(F.col("_n") * F.lit(val_share)), "val")
                                .otherwise("train"))
     agg = ranked.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum("target").alias("_pos"),
