@@ -81,9 +81,10 @@ def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring month's current rows with the best usable score of the most recent run that scored that month
     attached by customer-month (NULL where the run has none)."""
     scores = read_table(spark, data_dir, "model_scores")
-    run = latest_run(scores, SCORE_MONTH)
-    # ``run`` holds exactly one row, so broadcasting it is bounded.
-    best = best_scores(scores.join(F.broadcast(run), "run_id")).select(*KEY, "score")
+    # One row: the run id becomes a literal filter, which reaches the scan and skips other runs' row groups.
+    run = latest_run(scores, SCORE_MONTH).first()
+    chosen = F.col("run_id") == F.lit(run["run_id"]) if run is not None else F.lit(False)
+    best = best_scores(scores.where(chosen)).select(*KEY, "score")
     cur = load_current(spark, table_path(data_dir, "monthly_snapshot"))
     return attach(month(cur, SCORE_MONTH), best, KEY)
 
