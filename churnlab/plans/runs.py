@@ -55,8 +55,10 @@ def contact_list(spark: SparkSession, data_dir: str, threshold: float = CONTACT_
                  output: str | None = None) -> DataFrame:
     """Submission list of the latest run of the newest month, written as headed CSV (customer, Predicted)."""
     scores = _scores(spark, data_dir)
-    run = latest_run(scores, SCORE_MONTH)
-    rows = scores.join(F.broadcast(run), "run_id").where(F.col("numero_de_cliente") > 0)
+    # One row: the run id becomes a literal filter that reaches the scan.
+    run = latest_run(scores, SCORE_MONTH).first()
+    chosen = F.col("run_id") == F.lit(run["run_id"]) if run is not None else F.lit(False)
+    rows = scores.where(chosen & (F.col("numero_de_cliente") > 0))
     usable = F.when(~F.isnan("score"), F.col("score"))
     best = rows.groupBy("numero_de_cliente").agg(F.max(usable).alias("score"))
     out = best.select("numero_de_cliente",
