@@ -130,9 +130,8 @@ def _nearest_in(points: pd.DataFrame, queries: pd.DataFrame, columns: list[str],
         for r in range(dist.shape[0]):
             i = start + r
             d = dist[r]
-            weights = pw.copy()
-            if own:
-                weights = np.where(pid == qid[i], pw - 1, pw)
+            # A point's own vector counts only its other copies.
+            weights = np.where(pid == qid[i], pw - 1, pw) if own else pw
             cand = np.nonzero(weights > 0)[0] if radius is None else np.nonzero((weights > 0) & (d <= radius[i]))[0]
             if not len(cand):
                 continue
