@@ -67,9 +67,9 @@ LICENSES = [
 KEYWORDS = {
     "gpl": "gpl|general public", "lgpl": "lgpl|general public", "agpl": "agpl|affero", "gfdl": "gfdl|free documentation",
     "mit": "mit li|mit x11|mit expat|expat|identifier mit",
-    "isc": "isc li|identifier isc", "mpl": "mpl|mozilla", "epl": "epl|eclipse", "cddl": "cddl|common development",
-    "cpl": "cpl|common public", "eupl": "eupl|european union", "bsl": "bsl|boost", "ofl": "ofl|open font",
-    "osl": "osl|open software", "odbl": "odbl|database", "psf": "psf|python software", "ruby": "ruby",
+    "isc": "isc li|identifier isc", "mpl": "mpl |mozilla", "epl": "epl |eclipse", "cddl": "cddl|common development",
+    "cpl": "cpl |common public", "eupl": "eupl|european union", "bsl": "bsl |boost", "ofl": "ofl |open font",
+    "osl": "osl |open software", "odbl": "odbl|database", "psf": "psf |python software", "ruby": "ruby",
     "wtfpl": "wtfpl|do what", "cc0": "cc0|commons zero", "cc-by": "cc by|commons attribution",
     "proprietary": "rights reserved|proprietary", "public-domain": "public domain",
 }
@@ -145,7 +145,7 @@ def mentions(words: bytes) -> list[Mention]:
     Rules run in order of priority and only where one of their keywords occurs. A mention that lies within an
     accepted one of a rule with equal or higher priority is part of it and is dropped; others stay.
     """
-    padded = b" " + words
+    padded = b" " + words + b" "
     present = {k for k in ALL_KEYWORDS if k in padded}
     accepted: list[tuple[int, int, Rule]] = []
     for rule in RULES if present else []:
