@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from churnlab.llm.components import connected_components
 from churnlab.llm.stored import stored
 
 PAIRS_PER_MEMBER = 4
+MORE_CENTRES = 8
 
 
 def tune_bands(hashes: int, similarity: float, recall: float) -> tuple[int, int]:
@@ -41,10 +43,11 @@ def linked(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
 
     ``buckets`` has ``key`` and ``id``; ``sets_of`` gives the sets (``id``, ``items``) of a table of ids.
 
-    In each turn every bucket compares one centre, the member met in most buckets, with the members not yet
-    connected to it; then the centre leaves the bucket. A large group of copies is connected after a turn or two
-    in a number of comparisons proportional to its size. Once the pairs still open are few for the number of
-    members, all of them are compared. So each pair of a bucket is compared or already connected otherwise.
+    In the first turn every bucket compares one centre, the member met in most buckets, with all others. In each
+    further turn there are ``MORE_CENTRES`` times as many, chosen by hash, and only members not yet connected to them
+    are compared. Centres leave the bucket after their turn. So a large group of copies is connected after a turn or
+    two in a number of comparisons proportional to its size. Once the pairs still open are few for the number of
+    members, all of them are compared: each pair of a bucket is compared or already connected otherwise.
     """
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(shared, "key"))
@@ -52,13 +55,13 @@ def linked(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
     sets = stored(sets_of(ids.select("id")))
     members = members.join(ids, "id").select("key", "id", "met", F.col("id").alias("root"))
     links = None
-    while True:
+    for turn in count():
         # Buckets which still hold members of different components, and how many pairs those make.
         parts = members.groupBy("key", "root").agg(F.count("*").alias("n"))
         open_ = parts.groupBy("key").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same")).where(
             "all * all > same")
-        members = stored(members.join(open_, "key").select(
-            "key", "id", "met", "root", ((F.col("all") - F.col("same") / F.col("all")) / 2).alias("pairs")))
+        members = stored(members.select("key", "id", "met", "root").join(open_, "key").select(
+            "key", "id", "met", "root", "all", ((F.col("all") - F.col("same") / F.col("all")) / 2).alias("pairs")))
         total, pairs = members.agg(F.count("*"), F.sum("pairs")).first()
         if not total:
             break
@@ -67,13 +70,19 @@ def linked(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
             other = members.select("key", F.col("id").alias("b"), F.col("root").alias("root_b"))
             tried = members.withColumnRenamed("id", "a").join(other, "key").where("a < b and root <> root_b")
         else:
-            centre = members.groupBy("key").agg(F.max_by(F.struct("id", "root"), F.struct("met", "id")).alias("c"))
-            members = members.join(centre, "key").where("id <> c.id")
-            tried = members.where("root <> c.root").select(F.col("c.id").alias("a"), F.col("id").alias("b"))
+            top = members.groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("top"))
+            chosen = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("all")) < MORE_CENTRES**turn - 1
+            members = stored(members.join(top, "key").withColumn("centre", (F.col("id") == F.col("top")) | chosen))
+            centres = members.where("centre").select("key", F.col("id").alias("a"), F.col("root").alias("root_a"))
+            tried = members.withColumnRenamed("id", "b").join(centres, "key").where(
+                "root <> root_a and (not centre or a < b)")
+            members = members.where("not centre")
         found = stored(alike(tried.select("a", "b").distinct(), sets, percent))
         links = found if links is None else links.union(found)
         if last:
             break
+        if found.isEmpty():
+            continue
         roots = connected_components(links).withColumnRenamed("root", "now")
         members = members.join(roots, "id", "left").select("key", "id", "met", F.coalesce("now", "id").alias("root"))
     if links is None:
