@@ -125,6 +125,17 @@ def span_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def outlines(items: np.ndarray, bounds: np.ndarray, words: int = 4) -> pa.Array:
+    """For each set its size and 64 * ``words`` bits, of which every item turns over one."""
+    which, bit = (items >> U(6)) % U(words), U(1) << (items & U(63))
+    bits = np.zeros((len(bounds) - 1, words), np.uint64)
+    full = np.flatnonzero(np.diff(bounds))
+    for w in range(words if len(full) else 0):
+        bits[full, w] = np.bitwise_xor.reduceat(np.where(which == U(w), bit, U(0)), bounds[full])
+    return pa.StructArray.from_arrays([pa.array(np.diff(bounds).astype(np.int32)), list_array(
+        bits.reshape(-1), np.arange(len(bounds)) * words)], ["n", "bits"])
+
+
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow list array of 64-bit integers over a flat array, without a copy."""
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components
 from churnlab.llm.stored import stored
 
 PAIRS_PER_MEMBER = 4
+OUTLINE_WORDS = 4
+BROADCAST_ROWS = 1_000_000
 MORE_CENTRES = 8
 
 
@@ -38,10 +40,26 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("common") >= percent * both).select("a", "b")
 
 
-def linked(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def can_match(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets can be alike, told from their ``outlines`` (structs of ``n`` and ``bits``).
+
+    Sets alike by ``percent`` hundredths differ in few items for their sizes, and each of these turns over at most one
+    bit; so no pair that is alike is ever turned away.
+    """
+    differ = F.greatest(F.abs(a["n"] - b["n"]), sum(F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(OUTLINE_WORDS)))
+    return (100 + percent) * differ <= (100 - percent) * (a["n"] + b["n"])
+
+
+def small_side(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, marked for broadcast only if a count shows that it is small."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
+def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all ids which verified pairs within common buckets connect.
 
-    ``buckets`` has ``key`` and ``id``; ``sets_of`` gives the sets (``id``, ``items``) of a table of ids.
+    ``buckets`` has ``key`` and ``id``; ``outlines`` has ``id`` and ``outline`` of each set, see ``can_match``; ``sets_of`` gives
+    the sets (``id``, ``items``) of a table of ids.
 
     In the first turn every bucket compares one centre, the member met in most buckets, with all others. In each
     further turn there are ``MORE_CENTRES`` times as many, chosen by hash, and only members not yet connected to them
@@ -51,40 +69,45 @@ def linked(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
     """
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(shared, "key"))
-    ids = stored(members.groupBy("id").agg(F.sum("n").alias("met")))
-    sets = stored(sets_of(ids.select("id")))
-    members = members.join(ids, "id").select("key", "id", "met", F.col("id").alias("root"))
-    links = None
+    ids = stored(members.groupBy("id").agg(F.sum("n").alias("met")).join(outlines, "id"))
+    members = members.select("key", "id").join(ids, "id").withColumn("root", F.col("id"))
+    columns, links = ["key", "id", "met", "outline", "root"], None
     for turn in count():
         # Buckets which still hold members of different components, and how many pairs those make.
         parts = members.groupBy("key", "root").agg(F.count("*").alias("n"))
         open_ = parts.groupBy("key").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same")).where(
             "all * all > same")
-        members = stored(members.select("key", "id", "met", "root").join(open_, "key").select(
-            "key", "id", "met", "root", "all", ((F.col("all") - F.col("same") / F.col("all")) / 2).alias("pairs")))
+        members = stored(members.select(columns).join(open_, "key").withColumn(
+            "pairs", (F.col("all") - F.col("same") / F.col("all")) / 2))
         total, pairs = members.agg(F.count("*"), F.sum("pairs")).first()
         if not total:
             break
         last = pairs <= PAIRS_PER_MEMBER * total
         if last:
-            other = members.select("key", F.col("id").alias("b"), F.col("root").alias("root_b"))
-            tried = members.withColumnRenamed("id", "a").join(other, "key").where("a < b and root <> root_b")
+            centre = F.lit(True)
         else:
             top = members.groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("top"))
+            members = members.join(top, "key")
             chosen = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("all")) < MORE_CENTRES**turn - 1
-            members = stored(members.join(top, "key").withColumn("centre", (F.col("id") == F.col("top")) | chosen))
-            centres = members.where("centre").select("key", F.col("id").alias("a"), F.col("root").alias("root_a"))
-            tried = members.withColumnRenamed("id", "b").join(centres, "key").where(
-                "root <> root_a and (not centre or a < b)")
-            members = members.where("not centre")
-        found = stored(alike(tried.select("a", "b").distinct(), sets, percent))
-        links = found if links is None else links.union(found)
+            centre = (F.col("id") == F.col("top")) | chosen
+        members = members.select(*columns, "all", centre.alias("centre"))
+        members = members if last else stored(members)
+        centres = members.where("centre").select("key", *[F.col(c).alias(f"{c}_a") for c in columns[1:]])
+        tried = members.join(centres, "key").where("root <> root_a and (not centre or id_a < id)").where(
+            can_match(F.col("outline"), F.col("outline_a"), percent))
+        tried = stored(tried.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct())
+        wanted = stored(tried.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        found = stored(alike(tried, stored(sets_of(small_side(wanted))), percent)) if not tried.isEmpty() else None
+        if found is not None and not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = None if last else connected_components(links).withColumnRenamed("root", "now")
+        else:
+            roots = None
         if last:
             break
-        if found.isEmpty():
-            continue
-        roots = connected_components(links).withColumnRenamed("root", "now")
-        members = members.join(roots, "id", "left").select("key", "id", "met", F.coalesce("now", "id").alias("root"))
+        members = members.where("not centre")
+        if roots is not None:
+            members = members.join(roots, "id", "left").withColumn("root", F.coalesce("now", "id"))
     if links is None:
         none = buckets.select(F.col("id").alias("a"), F.col("id").alias("b"))
         return none.where(F.lit(False))

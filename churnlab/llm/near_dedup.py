@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components
-from churnlab.llm.hashing import U, list_array, mix, shingles, slices, span_sums, text_buffer, word_hashes
+from churnlab.llm.hashing import (U, list_array, mix, outlines, shingles, slices, span_sums, text_buffer,
+                                  word_hashes)
 from churnlab.llm.linking import linked, tune_bands
 from churnlab.llm.stored import stored
 from churnlab.sources.tables import read_table
@@ -87,8 +88,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 marks = [span_sums(x, ends).view(np.int64) for x in (items, mix(items ^ GAMMA))]
                 yield pa.record_batch([
                     batch.column(0).slice(at, to - at), pa.array(np.diff(ends)), pa.array(marks[0]), pa.array(marks[1]),
-                    list_array(keys.reshape(-1), np.arange(to - at + 1) * bands),
-                ], ["doc_id", "n_shingles", "mark1", "mark2", "bands"])
+                    list_array(keys.reshape(-1), np.arange(to - at + 1) * bands), outlines(items, ends),
+                ], ["doc_id", "n_shingles", "mark1", "mark2", "bands", "outline"])
 
     def gather(batches):
         for batch in batches:
@@ -97,7 +98,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(texts.mapInArrow(
-        sign, "doc_id long, n_shingles long, mark1 long, mark2 long, bands array<long>"))
+        sign, "doc_id long, n_shingles long, mark1 long, mark2 long, bands array<long>, "
+        "outline struct<n: int, bits: array<long>>"))
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     # Equal sets, such as exact copies, are one class from here on, named by its smallest document.
     classes = filled.groupBy("mark1", "mark2").agg(F.min("doc_id").alias("id"))
@@ -111,7 +113,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         wanted = texts.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
         return wanted.mapInArrow(gather, "id long, items array<long>")
 
-    roots = connected_components(linked(buckets, sets_of, percent).union(same))
+    outlined = filled.select(F.col("doc_id").alias("id"), "outline").dropDuplicates(["id"])
+    roots = connected_components(linked(buckets, outlined, sets_of, percent).union(same))
     out = signed.select("doc_id", "n_shingles").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("root", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components
-from churnlab.llm.hashing import U, list_array, mix, shingles, slices, span_sums, text_buffer, word_hashes
+from churnlab.llm.hashing import (U, list_array, mix, outlines, shingles, slices, span_sums, text_buffer,
+                                  word_hashes)
 from churnlab.llm.linking import linked, tune_bands
 from churnlab.llm.stored import stored
 from churnlab.sources.tables import read_table
@@ -43,6 +44,16 @@ def min_hashes(items: np.ndarray, bounds: np.ndarray, seed: int = 3) -> np.ndarr
     return np.stack([np.minimum.reduceat(items * a + b, bounds[:-1]) for a, b in factors], axis=1)
 
 
+def distinct(items: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets without repeated items."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((items, owner))
+    items, owner = items[order], owner[order]
+    new = np.ones(len(items), bool)
+    new[1:] = (items[1:] != items[:-1]) | (owner[1:] != owner[:-1])
+    return items[new], np.append(0, np.cumsum(np.bincount(owner[new], minlength=len(bounds) - 1)))
+
+
 def paragraph_ids(doc_ids: pa.Array, text: np.ndarray, place: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([doc_ids.take(pa.array(text)), pa.array(place)], ["doc_id", "place"])
 
@@ -77,7 +88,8 @@ def find_repeats(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS)
                 yield pa.record_batch([
                     paragraph_ids(batch.column(0), text, place), pa.array(n.astype(np.int32)), pa.array(marks[0]),
                     pa.array(marks[1]), list_array(keys[n >= SHINGLE_WORDS].reshape(-1), np.append(0, np.cumsum(keyed))),
-                ], ["id", "n_words", "mark1", "mark2", "bands"])
+                    outlines(*distinct(items, ends)),
+                ], ["id", "n_words", "mark1", "mark2", "bands", "outline"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +103,8 @@ def find_repeats(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS)
                         np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])))], ["id", "items"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    signed = stored(texts.mapInArrow(sign, f"{PLACE}, n_words int, mark1 long, mark2 long, bands array<long>"))
+    signed = stored(texts.mapInArrow(sign, f"{PLACE}, n_words int, mark1 long, mark2 long, bands array<long>, "
+                                    "outline struct<n: int, bits: array<long>>"))
     # Equal paragraphs are one class from here on, named by the first of them.
     classes = stored(signed.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.count("*").alias("n")))
     # Only those that occur once, or first, are compared with others.
@@ -105,7 +118,7 @@ def find_repeats(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS)
         places = ids.groupBy("id.doc_id").agg(F.collect_set("id.place").alias("places"))
         return texts.join(places, "doc_id").mapInArrow(gather, f"{PLACE}, items array<long>").dropDuplicates(["id"])
 
-    roots = connected_components(linked(buckets, sets_of, percent))
+    roots = connected_components(linked(buckets, signed.select("id", "outline"), sets_of, percent))
     named = classes.join(roots.withColumnRenamed("id", "first"), "first", "left")
     repeated = named.where("n > 1 or root is not null").select("mark1", "mark2", F.coalesce("root", "first").alias("root"))
     later = signed.select("id", "n_words", "mark1", "mark2").join(repeated, ["mark1", "mark2"]).where("id <> root").select(

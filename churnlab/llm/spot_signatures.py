@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components
-from churnlab.llm.linking import linked
+from churnlab.llm.linking import OUTLINE_WORDS, linked
 from churnlab.llm.stored import stored
 from churnlab.sources.tables import read_table
 
@@ -42,6 +43,17 @@ def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
     return F.when(small < least * large, 0.0).otherwise(common / (small + large - common))
 
 
+def outline_of(signatures: Column) -> Column:
+    """A set's size and a few bits, each signature turning over one; sets can be told apart by these."""
+    def in_word(word: int) -> Callable[[Column], Column]:
+        return lambda s: F.pmod(F.shiftright(s, 6), F.lit(OUTLINE_WORDS)) == word
+
+    bits = [F.aggregate(F.filter(signatures, in_word(w)), F.lit(0).cast("long"),
+                        lambda a, s: a.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63))))
+            for w in range(OUTLINE_WORDS)]
+    return F.struct(F.size(signatures).alias("n"), F.array(*bits).alias("bits"))
+
+
 def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
     """For documents (``doc_id``, ``signatures``) with a near copy: ``id`` and ``root``, the smallest doc_id reachable
     by links; the roots themselves are not listed.
@@ -64,7 +76,8 @@ def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
     def sets_of(ids: DataFrame) -> DataFrame:
         return one.select(F.col("doc_id").alias("id"), F.col("signatures").alias("items")).join(ids, "id", "left_semi")
 
-    return connected_components(linked(buckets, sets_of, percent).union(same))
+    outline = one.select(F.col("doc_id").alias("id"), outline_of(F.col("signatures")).alias("outline")).dropDuplicates(["id"])
+    return connected_components(linked(buckets, outline, sets_of, percent).union(same))
 
 
 def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
