@@ -44,6 +44,11 @@ class Word(NamedTuple):
     loss: float
 
 
+def whole_steps(score: float) -> float:
+    """Scores are multiples of a small power of two, so that sums are exact and equally good segmentations tie."""
+    return round(score * 2**20) / 2**20
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a SentencePiece model file; by default the one in the folder that TOKENIZER_DIR names.
 
@@ -59,7 +64,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     total = math.log(sum(1 / (r + 1) for r in range(len(known))))
     pieces: dict[str, tuple[int, float] | None] = {}
     for rank, (i, piece) in enumerate(known):
-        pieces[piece] = (i, -math.log(rank + 1) - total)
+        pieces[piece] = (i, whole_steps(-math.log(rank + 1) - total))
     for _, piece in known:
         for end in range(1, len(piece)):
             pieces.setdefault(piece[:end], None)
@@ -70,14 +75,15 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     for b, i in enumerate(byte_ids):
         raw[i] = bytes([b])
     pairs = frozenset(p[k:k + 2] for _, p in known for k in range(len(p) - 1))
-    return Vocabulary(pieces, raw, byte_ids, pairs, -math.log(len(known)) - total - 10)
+    return Vocabulary(pieces, raw, byte_ids, pairs, whole_steps(-math.log(len(known)) - total - 10))
 
 
 def nbest(text: str, n: int, vocabulary: Vocabulary) -> list[Segmentation]:
     """The n best ways to cut ``text`` into pieces, best first; fewer if there are no more.
 
     A forward pass gives the best score of every prefix. The search then extends partial segmentations from the end;
-    the prefix scores tell exactly how good each can become, so complete ones come out in order.
+    the prefix scores tell exactly how good each can become, so complete ones come out in order. Among equally good ones
+    the longest goes first; else a text with many ties, such as one letter repeated, would have all of them extended.
     """
     pieces, size = vocabulary.pieces, len(text)
     ahead = [0.0] + [-math.inf] * size
@@ -99,9 +105,9 @@ def nbest(text: str, n: int, vocabulary: Vocabulary) -> list[Segmentation]:
             into[i + 1].append((i, tuple(vocabulary.byte_ids[b] for b in raw), score))
             ahead[i + 1] = max(ahead[i + 1], here + score)
     found, order = [], count()
-    heap = [(-ahead[size], next(order), size, 0.0, None)]
+    heap = [(-ahead[size], size, next(order), 0.0, None)]
     while heap and len(found) < n:
-        _, _, at, score, path = heapq.heappop(heap)
+        _, at, _, score, path = heapq.heappop(heap)
         if not at:
             ids = []
             while path:
@@ -110,7 +116,7 @@ def nbest(text: str, n: int, vocabulary: Vocabulary) -> list[Segmentation]:
             found.append(Segmentation(score, ids))
             continue
         for start, ids, own in into[at]:
-            heapq.heappush(heap, (-(ahead[start] + own + score), next(order), start, own + score, (ids, path)))
+            heapq.heappush(heap, (-(ahead[start] + own + score), start, next(order), own + score, (ids, path)))
     return found
 
 
