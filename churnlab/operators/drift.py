@@ -46,7 +46,7 @@ def ks_test(counts: DataFrame, alpha: float = 0.05) -> DataFrame:
     gaps = cum.join(totals, "feature").select(
         "feature", "n1", "n2", F.abs(F.col("cum1") / F.col("n1") - F.col("cum2") / F.col("n2")).alias("gap"))
     d = gaps.groupBy("feature").agg(F.max("gap").alias("d"), F.first("n1").alias("n1"), F.first("n2").alias("n2"))
-    x = F.sqrt(F.col("n1") * F.col("n2") / (F.col("n1") + F.col("n2"))) * F.col("d")
+    x = F.sqrt(F.col("n1").cast("double") * F.col("n2") / (F.col("n1") + F.col("n2"))) * F.col("d")
     p = kolmogorov_q_col(x)
     return d.select("feature", "d", p.alias("p_value"), (p < F.lit(alpha)).alias("rejected"))
 

@@ -12,6 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+CHUNK_ROWS = 65_536  # copies of one value that one array holds
+
+
+def spread(df: DataFrame, by: list[str]) -> DataFrame:
+    """Deal rows out by group and bucket. Without this a window per bucket would accept an earlier layout by group
+    alone, and one task would still order the whole group."""
+    return df.repartition(*by, "_bucket")
+
+
+def expand_ranks(ranks: DataFrame, name: str = "i") -> DataFrame:
+    """One row per rank from ``_lo`` to ``_hi``. The copies of a frequent value are made in chunks spread over tasks."""
+    chunk = F.explode(F.sequence("_lo", "_hi", F.lit(CHUNK_ROWS).cast("long")))
+    chunks = ranks.withColumn("_from", chunk).repartition("_from", *[c for c in ranks.columns if c in ("feature", "value")])
+    last = F.least(F.col("_from") + (CHUNK_ROWS - 1), F.col("_hi"))
+    return chunks.withColumn(name, F.explode(F.sequence("_from", last))).drop("_from")
 
 
 def quantile_bucket(df: DataFrame, by: list[str], order: str, buckets: int = DEFAULT_BUCKETS,
@@ -46,6 +61,7 @@ def prefix_sums(df: DataFrame, by: list[str], order: str, sums: dict[str, str],
         staged = quantile_bucket(df, by, order, buckets, descending)
     else:
         staged = df.withColumn("_bucket", bucket)
+    staged = spread(staged, by)
     o = F.col(order).desc() if descending else F.col(order).asc()
     # A range frame includes every row tied with the current value; for a strict sum those ties are taken out.
     local = Window.partitionBy(*by, "_bucket").orderBy(o).rangeBetween(Window.unboundedPreceding, 0)
@@ -95,7 +111,7 @@ def row_numbers(df: DataFrame, by: list[str], order: list[str], name: str = "ind
     ``order`` must identify rows uniquely within a group. Rows are bucketed on the first order column by
     approximate quantiles; the window runs within buckets and bucket offsets are added.
     """
-    staged = quantile_bucket(df, by, order[0], buckets)
+    staged = spread(quantile_bucket(df, by, order[0], buckets), by)
     w = Window.partitionBy(*by, "_bucket").orderBy(*order)
     staged = staged.withColumn("_local", F.row_number().over(w))
     totals = staged.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_tot"))
@@ -112,7 +128,7 @@ def rank_by_hash(df: DataFrame, by: list[str], h: Column, name: str = "_rank", d
 
     With ``total`` the group's row count is added under that name, summed from the bucket totals (no extra pass).
     """
-    staged = df.withColumn("_h", h).withColumn("_bucket", hash_bucket(F.col("_h"), digits))
+    staged = spread(df.withColumn("_h", h).withColumn("_bucket", hash_bucket(F.col("_h"), digits)), by)
     w = Window.partitionBy(*by, "_bucket").orderBy("_h")
     staged = staged.withColumn("_local", F.row_number().over(w) - 1)
     totals = staged.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_tot"))

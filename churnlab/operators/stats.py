@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnlab.functions import distributions as D
 from churnlab.operators.drift import long_values
-from churnlab.operators.ranking import value_ranks
+from churnlab.operators.ranking import expand_ranks, value_ranks
 
 # Royston (1992) polynomial corrections of the two most extreme Shapiro-Wilk coefficients, in powers of
 # 1/sqrt(n) from degree 0 to 5 (AS R94).
@@ -60,10 +60,14 @@ def complete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def hotelling_two_sample(moments: dict, first, second) -> dict:
+    """T², its F value and p-value; all None if one of the groups has no rows."""
+    if first not in moments or second not in moments:
+        return dict.fromkeys(("t2", "f", "df1", "df2", "p_value"))
     n1, m1, s1 = moments[first]
     n0, m0, s0 = moments[second]
     p = len(m1)
-    pooled = ((n1 - 1) * s1 + (n0 - 1) * s0) / (n1 + n0 - 2)
+    # A group of one row has no covariance and no weight in the pooled one.
+    pooled = sum((n - 1) * s for n, s in ((n1, s1), (n0, s0)) if n > 1) / (n1 + n0 - 2)
     diff = m1 - m0
     t2 = float(n1 * n0 / (n1 + n0) * diff @ np.linalg.solve(pooled, diff))
     n = n1 + n0
@@ -94,7 +98,7 @@ def shapiro_sums(long: DataFrame) -> DataFrame:
     and the centred sum of squares."""
     ranks = value_ranks(long, ["feature"], "value")
     sizes = ranks.groupBy("feature").agg(F.sum("_n").alias("n"))
-    per_rank = ranks.join(sizes, "feature").withColumn("i", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
+    per_rank = expand_ranks(ranks.join(sizes, "feature"))
     m = D.norm_ppf_col((F.col("i") - F.lit(0.375)) / (F.col("n") + F.lit(0.25)))
     inner = F.when(F.col("n") > 5, 3).otherwise(2)
     middle = (F.col("i") >= inner) & (F.col("i") <= F.col("n") + 1 - inner)
@@ -154,15 +158,18 @@ def anderson_darling_sums(long: DataFrame) -> DataFrame:
     moments = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("_m"),
                                           F.stddev_samp("value").alias("_s"))
     ranks = value_ranks(long, ["feature"], "value").join(moments, "feature")
-    s = (F.col("value") - F.col("_m")) / F.col("_s")
-    lo, hi, k, n = F.col("_lo"), F.col("_hi"), F.col("_n"), F.col("n")
+    s = (F.col("value") - F.col("_m")) / F.when(F.col("_s") > 0, F.col("_s"))  # NULL for a constant column
+    lo, hi, k, n = (F.col(c).cast("double") for c in ("_lo", "_hi", "_n", "n"))
     odd_sum = hi * hi - (lo - 1) * (lo - 1)
     rev_sum = k * (2 * n + 1) - (hi * (hi + 1) - (lo - 1) * lo)
     term = odd_sum * D.log_norm_cdf_col(s) + rev_sum * D.log_norm_cdf_col(-s)
     return ranks.groupBy("feature").agg(F.first("n").alias("n"), F.sum(term).alias("s"))
 
 
-def anderson_darling_finish(n: int, s: float) -> tuple[float, float]:
+def anderson_darling_finish(n: int, s: float | None) -> tuple[float | None, float | None]:
+    """The statistic and its p-value; both None for a constant column."""
+    if s is None:
+        return None, None
     a2 = -n - s / n
     aa = a2 * (1 + 0.75 / n + 2.25 / (n * n))
     if aa < 0.2:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -124,10 +126,10 @@ def _distance(a: list[str], b: list[str]):
     return F.sqrt(sum(((F.col(x) - F.col(y)) ** 2 for x, y in zip(a, b)), F.lit(0.0)))
 
 
-def kmedoids(z: DataFrame, k: int, seed: int = 1, rounds: int = 6, candidates: int = 16) -> tuple[DataFrame, float]:
+def kmedoids(z: DataFrame, k: int, seed: int = 1, candidates: int = 16) -> tuple[DataFrame, float]:
     """k medoids among rows: start from the rows nearest to k-means centres, then per round reassign rows and let
-    each cluster move its medoid to the best of its current medoid and ``candidates`` seeded member rows (cost =
-    total distance of the cluster's rows, one aggregation per round)."""
+    each cluster move its medoid to the best of its current medoid and ``candidates`` member rows, new ones in each
+    round (cost = total distance of the cluster's rows, one aggregation per round), until no medoid moves."""
     cols = PROFILE_COLUMNS
     med_cols = [f"_m_{c}" for c in cols]
     vec = U.vectors(z, cols, [*KEY, *cols])
@@ -137,17 +139,17 @@ def kmedoids(z: DataFrame, k: int, seed: int = 1, rounds: int = 6, candidates: i
         d = F.sqrt(sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0)))
         start.append(z.withColumn("_d", d).orderBy("_d", *KEY).first())
     medoids = [[float(r[c]) for c in cols] for r in start]
-    for _ in range(rounds):
+    for turn in count():
         table = z.sparkSession.createDataFrame([(j, *m) for j, m in enumerate(medoids)],
                                                "_c int, " + ", ".join(f"{c} double" for c in med_cols))
         dists = [F.sqrt(sum(((F.col(c) - F.lit(m[i])) ** 2 for i, c in enumerate(cols)), F.lit(0.0)))
                  for m in medoids]
         assigned = z.withColumn("_dist", F.array(*dists)).withColumn(
             "_c", F.array_position(F.col("_dist"), F.array_min("_dist")).cast("int") - 1)
-        cand = assigned.withColumn("_r", F.row_number().over(Window.partitionBy("_c").orderBy(hash_order(seed, *KEY))))
+        cand = assigned.withColumn("_r", F.row_number().over(Window.partitionBy("_c").orderBy(hash_order(seed + turn, *KEY))))
         cand = cand.where(F.col("_r") <= candidates).select("_c", *[F.col(c).alias(m) for c, m in zip(cols, med_cols)])
         cand = cand.unionByName(table)
-        cost = assigned.select("_c", *cols).join(cand, "_c").groupBy("_c", *med_cols).agg(
+        cost = assigned.select("_c", *cols).join(F.broadcast(cand), "_c").groupBy("_c", *med_cols).agg(
             F.sum(_distance(cols, med_cols)).alias("_cost"))
         best = cost.withColumn("_b", F.row_number().over(Window.partitionBy("_c").orderBy("_cost", *med_cols))) \
             .where("_b = 1").collect()

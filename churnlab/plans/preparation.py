@@ -6,7 +6,9 @@ row order, and exact split sizes come from hash ranks computed with bucketed win
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.operators.ranking import hash_order, rank_by_hash, row_numbers
@@ -74,13 +76,18 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select((F.col("_i") + F.col("_off")).cast("long").alias("index"), *KEY)
 
 
+def share_of(n: Column, p: float) -> Column:
+    """``floor(p * n)`` in decimal arithmetic, where 0.7 of 90 is 63."""
+    return F.floor(n * F.lit(Decimal(str(p))))
+
+
 def random_split(df: DataFrame, p: float, seed: int, key: list[str] = KEY, by: list[str] | None = None,
                  first: str = "train", rest: str = "test") -> DataFrame:
     """Exactly ``floor(p * n)`` rows (per ``by`` group) labelled ``first`` and the rest ``rest``, chosen by the
     seeded key hash only."""
     by = by or []
     ranked = rank_by_hash(df, by, hash_order(seed, *key), total="_n")
-    cut = F.floor(F.col("_n") * F.lit(float(p)))
+    cut = share_of(F.col("_n"), p)
     return ranked.withColumn("split", F.when(F.col("_rank") < cut, F.lit(first)).otherwise(F.lit(rest))) \
         .drop("_rank", "_n")
 
@@ -93,7 +100,7 @@ def ordered_split(spark: SparkSession, data_dir: str, p: float = 0.7) -> DataFra
     """The first ``floor(p * n)`` rows in (month, customer) order are 'train', the rest 'test'."""
     idx = row_index(spark, data_dir)
     idx = attach_totals(idx, [], [F.count(F.lit(1)).alias("_n")])
-    split = F.when(F.col("index") <= F.floor(F.col("_n") * F.lit(float(p))), "train").otherwise("test")
+    split = F.when(F.col("index") <= share_of(F.col("_n"), p), "train").otherwise("test")
     return idx.select(*KEY, split.alias("split"))
 
 
@@ -123,7 +130,7 @@ def sample_fill(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 5
                 foto_mes: int = SCORE_MONTH) -> DataFrame:
     cols = ["mcuentas_saldo", "Visa_msaldototal", "ctrx_quarter"]
     picked = sample_rows(month(_current(spark, data_dir), foto_mes).select(*KEY, *cols), n, seed)
-    return picked.fillna(0, cols)
+    return picked.select(*KEY, *[F.coalesce(c, F.lit(0)).cast(picked.schema[c].dataType).alias(c) for c in cols])
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from churnlab.functions.distributions import norm_ppf_col
 from churnlab.operators import profile as P
 from churnlab.operators.drift import long_values
 from churnlab.operators.moments import pairwise_correlations
-from churnlab.operators.ranking import value_ranks
+from churnlab.operators.ranking import expand_ranks, value_ranks
 from churnlab.session import materialize
 from churnlab.sources.snapshot import CURRENT_ROWS_SQL, FEATURE_COLUMNS, load_current, month, nan_sql
 from churnlab.sources.tables import table_path
@@ -83,7 +83,7 @@ def qq_points(spark: SparkSession, data_dir: str, columns: list[str] = ("mcuenta
     z1, z3 = -0.6744897501960817, 0.6744897501960817
     line = quart.select("feature", "n", ((F.col("q3") - F.col("q1")) / F.lit(z3 - z1)).alias("slope"), "q1")
     line = line.withColumn("intercept", F.col("q1") - F.col("slope") * F.lit(z1))
-    pts = ranks.join(line, "feature").withColumn("i", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
+    pts = expand_ranks(ranks.join(line, "feature"))
     a = F.when(F.col("n") <= 10, F.lit(3.0 / 8.0)).otherwise(F.lit(0.5))
     theo = norm_ppf_col((F.col("i") - a) / (F.col("n") + 1 - 2 * a))
     return pts.select("feature", F.col("i").cast("long").alias("i"), theo.alias("theoretical"),

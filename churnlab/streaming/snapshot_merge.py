@@ -25,7 +25,7 @@ def fingerprint(df: DataFrame) -> F.Column:
 
 
 def merged_state(stream: DataFrame) -> DataFrame:
-    rows = stream.where(F.col("numero_de_cliente") != PLACEHOLDER_CUSTOMER).withColumn("_fp", fingerprint(stream))
+    rows = stream.where(F.col("numero_de_cliente") > PLACEHOLDER_CUSTOMER).withColumn("_fp", fingerprint(stream))
     return rows.groupBy(*KEY).agg(F.max(F.struct("loaded_at", "source_file")).alias("latest"),
                                   F.collect_set("_fp").alias("_seen"))
 
@@ -45,6 +45,9 @@ def run_merge(spark: SparkSession, source_dir: str, table_root: str, checkpoint:
     With ``available_now`` the query processes what has arrived and stops; otherwise it keeps running and the
     caller owns the returned query.
     """
+    # State for every customer-month lives on local disk with copies in the checkpoint, not in executor memory.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(SNAPSHOT_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
