@@ -37,11 +37,9 @@ class Segmentation(NamedTuple):
     ids: list[int]
 
 
-class Word(NamedTuple):
-    """The best segmentation of a word, its ids as bytes, and how much the next best one loses against it."""
-    ids: bytes
-    score: float
-    loss: float
+# Ids of a word's best segmentation as bytes, its score, and how much the next best one loses against it. Plain tuples of
+# plain values, because the garbage collector does not visit these again and again in a large cache.
+Word = tuple[bytes, float, float]
 
 
 def whole_steps(score: float) -> float:
@@ -123,52 +121,40 @@ def nbest(text: str, n: int, vocabulary: Vocabulary) -> list[Segmentation]:
 def best_and_loss(text: str, vocabulary: Vocabulary) -> tuple[list[int], float, float]:
     """Ids and score of the best segmentation, and how much the second best loses; infinite if there is none.
 
-    Any other segmentation takes an edge of the lattice that the best one does not. Forward and backward scores give
-    the best way through each such edge.
+    One forward pass keeps the scores of the two best segmentations of every prefix.
     """
-    get, size, edges = vocabulary.pieces.get, len(text), []
-    ahead, came = [0.0] + [-math.inf] * size, [None] * (size + 1)
+    get, size = vocabulary.pieces.get, len(text)
+    best, second, came = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [None] * (size + 1)
+
     for i in range(size):
-        here = ahead[i]
+        here, other = best[i], second[i]
         for j in range(i + 1, size + 1):
             piece = get(text[i:j], 0)
             if piece:
-                total = here + piece[1]
-                edge = (i, j, piece[1], piece[0])
-                edges.append(edge)
-                if total > ahead[j]:
-                    ahead[j], came[j] = total, edge
+                ids, own = piece
+                total = here + own
+                if total > best[j]:
+                    last, rest = best[j], other + own
+                    second[j] = last if last > rest else rest
+                    best[j], came[j] = total, (i, ids)
+                elif total > second[j]:
+                    second[j] = total
             elif piece == 0:
                 break
         if not get(text[i]):
+            # No piece ends here but longer ones from before, so the bytes compete with those.
             raw = text[i].encode("utf-8", "replace")
-            edge = (i, i + 1, vocabulary.unknown * len(raw), raw)
-            edges.append(edge)
-            if here + edge[2] > ahead[i + 1]:
-                ahead[i + 1], came[i + 1] = here + edge[2], edge
+            own, j = vocabulary.unknown * len(raw), i + 1
+            ranked = sorted((here + own, other + own, best[j], second[j]), reverse=True)
+            if here + own > best[j]:
+                came[j] = (i, raw)
+            best[j], second[j] = ranked[:2]
     ids, at = [], size
     while at:
-        edge = came[at]
-        at = edge[0]
-        ids.extend([edge[3]] if isinstance(edge[3], int) else [vocabulary.byte_ids[b] for b in reversed(edge[3])])
+        at, own = came[at]
+        ids.extend([own] if isinstance(own, int) else [vocabulary.byte_ids[b] for b in reversed(own)])
     ids.reverse()
-    behind, other = [-math.inf] * size + [0.0], -math.inf
-    for edge in reversed(edges):
-        i, j, own, _ = edge
-        rest = own + behind[j]
-        if rest > behind[i]:
-            behind[i] = rest
-        if came[j] is not edge and ahead[i] + rest > other:
-            other = ahead[i] + rest
-    # An edge that leads best to its end may still lie off the best segmentation, which passes that end by.
-    at, on = size, set()
-    while at:
-        on.add(at)
-        at = came[at][0]
-    for j in range(1, size):
-        if j not in on and came[j] is not None:
-            other = max(other, ahead[j] + behind[j])
-    return ids, ahead[size], max(0.0, ahead[size] - other)
+    return ids, best[size], best[size] - second[size]
 
 
 class Encoder:
@@ -192,13 +178,13 @@ class Encoder:
         """The word's entry, from the cache or made now."""
         found = self.words.get(word)
         if found is None:
-            parts = self.cuts(word)
+            parts = self.cuts(word) if not word[1:].isalpha() else [word]
             if len(parts) > 1:
                 made = [self.word(p) for p in parts]
-                found = Word(b"".join(m.ids for m in made), sum(m.score for m in made), min(m.loss for m in made))
+                found = b"".join([m[0] for m in made]), sum([m[1] for m in made]), min([m[2] for m in made])
             else:
                 ids, score, loss = best_and_loss(word, self.vocabulary)
-                found = Word(array("i", ids).tobytes(), score, loss)
+                found = array("i", ids).tobytes(), score, loss
             if len(self.words) >= CACHED:
                 self.words.clear()
             if len(word) < 64:
@@ -234,7 +220,7 @@ class Encoder:
                 if k < len(text):
                     raw = [self.vocabulary.byte_ids[b] for b in char.encode()]
                     units.append("")
-                    made.append(Word(array("i", raw).tobytes(), self.vocabulary.unknown * len(raw), math.inf))
+                    made.append((array("i", raw).tobytes(), self.vocabulary.unknown * len(raw), math.inf))
                 start = k + 1
         return made, units
 
@@ -254,7 +240,7 @@ class Encoder:
         chosen = sorted(k for _, k in heapq.nsmallest(n - 1, zip([m[2] for m in made], range(len(made)))))
         best: list[tuple[float, list[dict]]] = [(0.0, [])]
         for k in chosen:
-            if made[k].loss == math.inf:
+            if made[k][2] == math.inf:
                 continue
             first = sum([len(m[0]) for m in made[:k]]) // 4
             ways = nbest(units[k], n, self.vocabulary)
