@@ -48,7 +48,7 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
         parts.append(part.withColumn(MONTH, F.lit(month).cast("int")) if MONTH not in part.columns else part)
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
