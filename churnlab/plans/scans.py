@@ -12,7 +12,7 @@ from churnlab.plans.features import enrich
 from churnlab.plans.preparation import SCORE_MONTH, TRAIN_MONTH
 from churnlab.session import job_folder
 from churnlab.sources.collections import collection_fields, read_documents
-from churnlab.sources.csv import read_csv, write_csv
+from churnlab.sources.csv import NO_TEXT, read_csv, write_csv
 from churnlab.sources.snapshot import CURRENT_ROWS_SQL, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, load_current, month
 from churnlab.sources.tables import table_path
 
@@ -44,6 +44,17 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None
     return read_csv(spark, path, schema=SNAPSHOT_SCHEMA)
 
 
+def enriched_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All current rows with the combined card features, written as headed CSV for tools outside Spark; returns the key
+    and some columns of every type as the written files give them back."""
+    path = os.path.join(output or job_folder(spark, "csv_sink"), "enriched_csv")
+    table = enrich(load_current(spark, table_path(data_dir, "monthly_snapshot")))
+    write_csv(table, path)
+    return read_csv(spark, path, table.schema, NO_TEXT).select(
+        "numero_de_cliente", "foto_mes", "clase_ternaria", "source_file", "loaded_at", "mrentabilidad_annual",
+        "Master_Finiciomora", "mv_msaldototal", "mvr_msaldototal")
+
+
 # Reference SQL (DuckDB dialect).
 SNAPSHOT_SCAN_SQL = f"""WITH {CURRENT_ROWS_SQL}
 SELECT {", ".join(n for n, _ in SNAPSHOT_COLUMNS)} FROM cur WHERE foto_mes = {TRAIN_MONTH}"""

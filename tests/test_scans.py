@@ -3,6 +3,9 @@
 import tempfile
 
 from churnlab.plans import scans as S
+from churnlab.plans.features import enrich
+from churnlab.sources.csv import NO_TEXT, read_csv, write_csv
+from churnlab.sources.snapshot import load_current
 from helpers import assert_same, tied_keys
 
 
@@ -31,3 +34,25 @@ def test_csv_round_trip_is_exact(spark, data_root):
         assert back.exceptAll(written).count() == 0
         assert written.exceptAll(back).count() == 0
         written.unpersist()
+
+
+def test_enriched_csv_gives_back_every_row(spark, data_root):
+    for data_dir in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        back = S.enriched_csv(spark, data_dir)
+        want = enrich(load_current(spark, f"{data_dir}/monthly_snapshot.parquet")).select(back.columns)
+        ties = tied_keys(data_dir)
+        rows, expected = [[r for r in df.collect() if r[:2] not in ties] for df in (back, want)]
+        assert sorted(rows, key=repr) == sorted(expected, key=repr)
+        assert back.schema == want.schema
+
+
+def test_csv_keeps_odd_texts(spark):
+    # Made-up texts with everything that CSV gives a meaning to.
+    texts = [None, "", " both ends ", 'say "yes", no', "back\\slash\\", '\\"', "two\nlines", "return\r\nfeed", "lone\rreturn",
+             "NA", "null", "ñandú", "#no comment", '""', "\t", ","]
+    written = spark.createDataFrame([(i, t, 0.1 + i * 1e-17) for i, t in enumerate(texts)], "n int, text string, x double")
+    path = f"{tempfile.mkdtemp(prefix='csv-')}/out"
+    write_csv(written.select("text", "n", "x"), path)
+    write_csv(written.select("text", "n", "x"), path)
+    back = read_csv(spark, path, written.select("text", "n", "x").schema, NO_TEXT)
+    assert {r.n: r.text for r in back.collect()} == dict(enumerate(texts))
