@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.sources.snapshot import FEATURE_COLUMNS, KEY
+from churnlab.sources.snapshot import FEATURE_COLUMNS
 
 # Stand-in for a missing feature value: far below any amount, count or code in the snapshot.
 MISSING_VALUE = -1e15
@@ -71,55 +71,59 @@ def fit_all(jobs: list[Callable[[], object]], threads: int = FIT_THREADS) -> lis
         return list(pool.map(lambda job: job(), jobs))
 
 
-def tree_predictions(model: GBTClassificationModel, df: DataFrame, trees: int | None = None,
-                     features: str = "features") -> tuple[DataFrame, list[str], list[float]]:
-    """Add one prediction column per tree (``_t0`` ...) for the first ``trees`` trees; returns their weights."""
-    n = len(model.trees) if trees is None else min(trees, len(model.trees))
-    out = df
-    names = []
-    for i, tree in enumerate(model.trees[:n]):
-        out = tree.copy().setFeaturesCol(features).setPredictionCol(f"_t{i}").transform(out)
-        names.append(f"_t{i}")
-    return out, names, list(model.treeWeights[:n])
+def leaf_values(model: GBTClassificationModel) -> list[np.ndarray]:
+    """Per tree the weighted prediction of each leaf, in the order in which MLlib numbers the leaves."""
+    trees: list[list[float]] = []
+    for line in model.toDebugString.splitlines():
+        words = line.split()
+        if words[:1] == ["Tree"]:
+            trees.append([])
+        elif words[:1] == ["Predict:"]:
+            trees[-1].append(float(words[1]))
+    return [np.array(leaves) * weight for leaves, weight in zip(trees, model.treeWeights)]
+
+
+def tree_margins(leaves: pd.Series, values: list[np.ndarray]) -> np.ndarray:
+    """What each of the first trees (columns) adds to the margin of each row, looked up by its leaf."""
+    at = np.stack(leaves.to_numpy()).astype(int)
+    return np.stack([v[at[:, i]] for i, v in enumerate(values)], axis=1)
+
+
+def with_leaves(model: GBTClassificationModel, df: DataFrame) -> DataFrame:
+    """``df`` with the array ``_leaves``: the number of the leaf that each tree puts the row in."""
+    found = model.copy().setLeafCol("_leaf_vector").transform(df)
+    return found.select(*df.columns, vector_to_array("_leaf_vector").alias("_leaves"))
 
 
 def staged_probability(model: GBTClassificationModel, df: DataFrame, trees: int, name: str = "probability"
                        ) -> DataFrame:
     """Churn probability using only the first ``trees`` trees: 1 / (1 + exp(-2 margin))."""
-    out, names, weights = tree_predictions(model, df, trees)
-    margin = sum((F.lit(float(w)) * F.col(c) for c, w in zip(names, weights)), F.lit(0.0))
-    return out.withColumn(name, F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).drop(*names)
+    values = leaf_values(model)[:trees]
+
+    def probability(leaves: pd.Series) -> pd.Series:
+        return pd.Series(1.0 / (1.0 + np.exp(-2.0 * tree_margins(leaves, values).sum(axis=1))))
+
+    return with_leaves(model, df).withColumn(name, F.pandas_udf(probability, "double")("_leaves")).drop("_leaves")
 
 
 def staged_gains(model: GBTClassificationModel, df: DataFrame, threshold: float, hit_col: str,
-                 hit: float, cost: float, by: list[str] = ()) -> DataFrame:
+                 hit: float, cost: float) -> DataFrame:
     """Campaign profit after each iteration 1..T, over rows with probability > threshold: ``hit`` for rows with
     ``hit_col`` true, ``-cost`` otherwise. Each task folds its rows into per-iteration sums with NumPy
-    cumulative margins; only ``groups x T`` partial sums leave a task."""
-    out, names, weights = tree_predictions(model, df)
-    w = np.array(weights)
-    by = list(by)
-    schema = ", ".join([f"{c} int" for c in by] + ["iteration int", "gain double"])
+    cumulative margins; only T partial sums leave a task."""
+    values = leaf_values(model)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
+        sums = np.zeros(len(values))
         for pdf in batches:
-            margins = np.cumsum(pdf[names].to_numpy(dtype="float64") * w, axis=1)
-            prob = 1.0 / (1.0 + np.exp(-2.0 * margins))
-            pay = np.where(pdf[hit_col].to_numpy(dtype=bool), hit, -cost)[:, None]
-            contrib = np.where(prob > threshold, pay, 0.0)
-            keys = [tuple(r) for r in pdf[by].to_numpy()] if by else [()] * len(pdf)
-            for key in set(keys):
-                rows = np.array([k == key for k in keys])
-                acc[key] = acc.get(key, 0.0) + contrib[rows].sum(axis=0)
-        for key, sums in acc.items():
-            frame = pd.DataFrame({"iteration": np.arange(1, len(w) + 1, dtype="int32"), "gain": sums})
-            for c, v in zip(by, key):
-                frame[c] = int(v)
-            yield frame[[*by, "iteration", "gain"]]
-
-    partial = out.select(*by, hit_col, *names).mapInPandas(fold, schema)
-    return partial.groupBy(*by, "iteration").agg(F.sum("gain").alias("gain"))
+            if len(pdf):
+                prob = 1.0 / (1.0 + np.exp(-2.0 * np.cumsum(tree_margins(pdf["_leaves"], values), axis=1)))
+                pay = np.where(pdf[hit_col].to_numpy(dtype=bool), hit, -cost)[:, None]
+                sums += np.where(prob > threshold, pay, 0.0).sum(axis=0)
+        yield pd.DataFrame({"iteration": np.arange(1, len(values) + 1, dtype="int32"), "gain": sums})
+
+    partial = with_leaves(model, df).select(hit_col, "_leaves").mapInPandas(fold, "iteration int, gain double")
+    return partial.groupBy("iteration").agg(F.sum("gain").alias("gain"))
 
 
 def patience_stop(curve: list[float], patience: int) -> tuple[int, bool]:
@@ -137,7 +141,3 @@ def importance_table(model, features: list[str]) -> list[tuple[str, float]]:
     vec = model.featureImportances.toArray()
     total = float(vec.sum())
     return [(f, float(v) / total if total > 0 else 0.0) for f, v in zip(features, vec)]
-
-
-def keyed(df: DataFrame) -> list[str]:
-    return [c for c in KEY if c in df.columns]

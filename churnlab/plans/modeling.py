@@ -289,8 +289,11 @@ def grid_search_cv(spark: SparkSession, data_dir: str, k: int = 5, output: str |
     return out
 
 
+MAX_ROUNDS = 9999  # far beyond the round at which early stopping ends any search
+
+
 def cross_validated_trial(spark: SparkSession, folded: DataFrame, k: int, params: dict, patience: int,
-                          cap: int, threshold: float = REFIT_THRESHOLD) -> dict:
+                          cap: int = MAX_ROUNDS, threshold: float = REFIT_THRESHOLD) -> dict:
     """Fold gains at the best iteration under early stopping on the summed validation gain.
 
     Models are grown with a doubling tree budget until the stop rule fires or the cap is reached; MLlib grows
@@ -315,12 +318,12 @@ def cross_validated_trial(spark: SparkSession, folded: DataFrame, k: int, params
         best, stopped = MD.patience_stop(total, patience)
         if stopped or budget >= cap:
             gains = [fold[best - 1] for fold in per_fold]
-            return {"best_iteration": best, "fold_gains": gains, "gain": sum(gains) / k * k}
+            return {"best_iteration": best, "fold_gains": gains, "gain": sum(gains), "rounds": len(total)}
         budget = min(cap, budget * 2)
 
 
 def cv_trial(spark: SparkSession, data_dir: str, rate: float = 0.0970571, output: str | None = None,
-             cap: int = 1000) -> DataFrame:
+             cap: int = MAX_ROUNDS) -> DataFrame:
     """One tuning trial: three stratified folds, depth 3, 36 bins, patience floor(50 + 5 / rate) rounds."""
     vec, _ = _labelled_vectors(spark, data_dir)
     folded = materialize(stratified_folds(vec, 3, 1))

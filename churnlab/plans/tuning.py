@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from churnlab.functions.distributions import norm_cdf
-from churnlab.plans.modeling import _labelled_vectors, cross_validated_trial
+from churnlab.plans.modeling import MAX_ROUNDS, _labelled_vectors, cross_validated_trial
 from churnlab.plans.preparation import stratified_folds
 from churnlab.plans.trials import complete_attempts
-from churnlab.session import job_folder, materialize
+from churnlab.session import log_folder, materialize
 from churnlab.sources.tables import read_table
 
 # Tuned parameters that MLlib's booster applies, with their search bounds and whether they are integers.
-SPACE = [("learning_rate", 0.01, 0.3, False), ("feature_fraction", 0.2, 1.0, False),
-         ("min_data_in_leaf", 1, 200, True), ("max_depth", 2, 8, True), ("max_bin", 16, 128, True)]
+SPACE = [("learning_rate", 0.01, 0.5, False), ("feature_fraction", 0.1, 1.0, False),
+         ("min_data_in_leaf", 1, 8000, True), ("max_depth", 1, 30, True), ("max_bin", 31, 255, True)]
 TRIAL_SCHEMA = ("study string, trial_no int, learning_rate double, feature_fraction double, min_data_in_leaf int, "
                 "max_depth int, max_bin int, best_iteration int, fold_gains array<double>, gain double, source string")
 
@@ -82,9 +82,13 @@ def history(spark: SparkSession, data_dir: str, study: str, table: str) -> list[
 
 
 def bayesian_search(spark: SparkSession, data_dir: str, study: str = "bo-light-gbm-p000", new_trials: int = 1,
-                    max_rounds: int = 100, seed: int = 1, output: str | None = None) -> DataFrame:
-    """Run ``new_trials`` more trials of the search and return the whole trial table of the study."""
-    root = output or job_folder(spark, "bayesian_search")
+                    max_rounds: int = MAX_ROUNDS, seed: int = 1, output: str | None = None) -> DataFrame:
+    """Run ``new_trials`` more trials of the search and return the whole trial table of the study.
+
+    Boosting goes on until the profit has not risen for floor(50 + 5 / rate) rounds. Without ``output`` the trials
+    lie in the log of this data folder and study, so the next call goes on where this one ended.
+    """
+    root = output or log_folder(spark, "bayesian_search", data_dir, study)
     table = os.path.join(root, "trials")
     vec, _ = _labelled_vectors(spark, data_dir)
     folded = materialize(stratified_folds(vec, 3, seed))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,6 +58,12 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "churnlab", job, uuid.uuid4().hex)
 
 
+def log_folder(spark: SparkSession, job: str, *about: str) -> str:
+    """The folder in which all runs of ``job`` on the same subject, such as a data folder, keep their common log."""
+    name = hashlib.sha256("\n".join(about).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "churnlab", job, f"log-{name}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
