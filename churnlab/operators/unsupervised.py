@@ -175,12 +175,21 @@ def isolation_forest(df: DataFrame, columns: list[str], key: list[str], trees: i
     that Spark limits before the shuffle); trees are grown on the driver from these bounded samples and applied
     to all rows inside tasks with vectorised NumPy.
     """
-    tagged = df.select(*key, *columns, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("_tree"))
-    h = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("_tree").cast("string"),
-                          *[F.col(k).cast("string") for k in key]))
-    w = Window.partitionBy("_tree").orderBy(h)
-    samples = tagged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= sample_size) \
-        .select("_tree", *columns).toPandas()
+    def rank(tree: Column) -> Column:
+        return F.md5(F.concat_ws("|", F.lit(str(seed)), tree.cast("string"), *[F.col(k).cast("string") for k in key]))
+
+    # Only rows with a low hash are copied for a tree: about twice as many as it needs, more if those fall short.
+    share = 2 * sample_size / max(1, df.count())
+    while True:
+        bound = f"{int(share * 16**12):012x}" if share < 1 else "g"  # "g" lies above every hexadecimal number
+        chosen = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: rank(tree) < bound)
+        tagged = df.select(*key, *columns, F.explode(chosen).alias("_tree"))
+        w = Window.partitionBy("_tree").orderBy(rank(F.col("_tree")))
+        samples = tagged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= sample_size) \
+            .select("_tree", *columns).toPandas()
+        if share >= 1 or len(samples) == trees * sample_size:
+            break
+        share *= 2
     rng = np.random.default_rng(seed)
     limit = math.ceil(math.log2(max(2, sample_size)))
     forest = []
