@@ -1,8 +1,12 @@
-"""Passages repeated across documents: paragraph MinHash banding, exact verification and connected components."""
+"""Passages repeated across documents: word-for-word runs wherever they begin, and lines that are alike.
+
+Lines are compared by MinHash banding, exact verification and connected components.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components
-from churnlab.llm.hashing import (U, list_array, mix, outlines, shingles, slices, span_sums, text_buffer,
+from churnlab.llm.hashing import (BASE, U, list_array, mix, outlines, shingles, slices, span_sums, text_buffer,
                                   word_hashes)
 from churnlab.llm.linking import linked, tune_bands
 from churnlab.llm.stored import stored
@@ -22,11 +26,12 @@ HASHES = 16
 RECALL = 0.999
 MIN_WORDS = 50
 PLACE = "id struct<doc_id: long, place: int>"
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Lines with words, for slices of a batch: text number, place among the text's such lines, word hashes of all and
-    where each line's words begin."""
+    """Lines with words, for slices of a batch: text number, place of the line's first word among the text's words, word
+    hashes of all and where each line's words begin."""
     data, bounds = text_buffer(texts)
     for at, to in slices(bounds):
         part, edges = data[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at]
@@ -34,7 +39,7 @@ def paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         hashes, _, first = word_hashes(part, cuts)
         full = np.flatnonzero(np.diff(first))
         text = np.searchsorted(edges, cuts[full], "right") - 1
-        place = np.arange(len(full)) - np.searchsorted(text, text)
+        place = first[full] - first[np.searchsorted(cuts, edges[text])]
         yield text + at, place.astype(np.int32), hashes, np.append(first[full], len(hashes))
 
 
@@ -54,21 +59,98 @@ def distinct(items: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return items[new], np.append(0, np.cumsum(np.bincount(owner[new], minlength=len(bounds) - 1)))
 
 
+def over(join: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, size: int) -> np.ndarray:
+    """``join`` over each run of ``size`` neighbouring values, from joins of runs half as long, which may overlap."""
+    n = 1
+    while 2 * n <= size:
+        values, n = join(values[:-n], values[n:]), 2 * n
+    return values if n == size else join(values[:max(0, len(values) - size + n)], values[size - n:])
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    return over(lambda a, b: mix(a * BASE + b), hashes, size)
+
+
+def anchors(hashes: np.ndarray, size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of some runs of ``size`` words, chosen by their words alone: any ``least`` neighbouring words
+    hold one, the run with the smallest hash among them."""
+    if len(hashes) < least:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    keys, span = run_hashes(hashes, size), least - size + 1
+    smallest = np.pad(over(np.minimum, keys, span), span - 1)
+    chosen = np.flatnonzero(over(np.maximum, smallest, span) == keys)
+    return chosen, keys[chosen]
+
+
+def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
+    """Every run of ``least`` words that occurs word for word before, in the order of doc_id and place.
+
+    ``texts`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``place``, ``n_words``, ``first_doc_id``, ``first_place``. Where a
+    run overlaps its first occurrence in the same text, only the words after that one are given, so that it stays.
+
+    Anchors, half as long as the runs, tell where runs can repeat at all; only there every run is hashed.
+    """
+    size = (least + 1) // 2
+
+    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_buffer(batch.column(1))
+            for at, to in slices(bounds):
+                hashes, _, first = word_hashes(data[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at])
+                places, keys = anchors(hashes, size, least)
+                text = np.searchsorted(first, places, "right") - 1
+                whole = places + size <= first[text + 1]
+                places, keys, text = places[whole], keys[whole], text[whole]
+                yield pa.record_batch([batch.column(0).take(pa.array(text + at)), pa.array((places - first[text]).astype(
+                    np.int32)), pa.array(keys.view(np.int64))], ["doc_id", "place", "key"])
+
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_buffer(batch.column(1))
+            for at, to in slices(bounds):
+                hashes, _, first = word_hashes(data[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at])
+                wanted = batch.column(2).slice(at, to - at)
+                text = np.repeat(np.arange(to - at), wanted.value_lengths().to_numpy())
+                place = first[text] + wanted.flatten().to_numpy()
+                low, high = np.maximum(place - least + size, first[text]), np.minimum(place, first[text + 1] - least) + 1
+                low, high = low[low < high], high[low < high]
+                steps = np.bincount(low, minlength=len(hashes) + 1) - np.bincount(high, minlength=len(hashes) + 1)
+                runs = np.flatnonzero(np.cumsum(steps))
+                text = np.searchsorted(first, runs, "right") - 1
+                marks = [run_hashes(h, least)[runs].view(np.int64) for h in (hashes, mix(hashes ^ BASE))]
+                yield pa.record_batch([paragraph_ids(batch.column(0), text + at, (runs - first[text]).astype(np.int32)),
+                                       *map(pa.array, marks)], ["id", "mark1", "mark2"])
+
+    found = stored(texts.mapInArrow(anchor, "doc_id long, place int, key long"))
+    often = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    places = stored(found.join(often, "key").groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    runs = stored(texts.join(places, "doc_id").mapInArrow(hash_runs, f"{PLACE}, mark1 long, mark2 long"))
+    firsts = runs.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = runs.join(firsts, ["mark1", "mark2"]).where("id <> first")
+    shared = F.when(F.col("id.doc_id") == F.col("first.doc_id"), F.greatest(
+        F.lit(0), F.col("first.place") + least - F.col("id.place"))).otherwise(0)
+    return later.withColumn("shared", shared).selectExpr(
+        "id.doc_id", "id.place + shared as place", f"{least} - shared as n_words", "first.doc_id as first_doc_id",
+        "first.place + shared as first_place")
+
+
 def paragraph_ids(doc_ids: pa.Array, text: np.ndarray, place: np.ndarray) -> pa.Array:
     return pa.StructArray.from_arrays([doc_ids.take(pa.array(text)), pa.array(place)], ["doc_id", "place"])
 
 
 def find_repeats(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
-    """Paragraphs of ``docs`` (columns ``doc_id``, ``text``; others are ignored) that belong to a repeated passage.
+    """Passages of ``docs`` (columns ``doc_id``, ``text``; others are ignored) that earlier text already holds.
 
-    Paragraphs are lines with at least one word. They are alike if their sets of five-word shingles have a Jaccard
-    similarity of at least ``percent`` hundredths, or if their words are equal. A run of neighbouring paragraphs that
-    all have an earlier alike one is a repeated passage if it holds at least ``min_words`` words; shorter runs, such as
-    notices and greetings, are left alone. Returns per paragraph to remove: ``doc_id``, ``place`` (from 0), ``n_words``,
-    and ``first_doc_id`` and ``first_place``, the first alike paragraph in the order of doc_id, which stays.
+    Two kinds of words count as repeated: those in a run of at least ``min_words`` words that occurs before word for
+    word, wherever in a line it begins or ends; and those of a line with an earlier alike one. Lines are alike if their
+    sets of five-word shingles have a Jaccard similarity of at least ``percent`` hundredths, or if their words are equal.
+    Repeated words next to each other make a passage if they are at least ``min_words``; shorter ones, such as notices
+    and greetings, are left alone. Returns per passage ``doc_id``, ``place``, its first word (from 0), ``n_words``, and
+    ``first_doc_id`` and ``first_place``, where its beginning stands first in the order of doc_id.
 
-    NULL and empty texts and rows without doc_id have no paragraphs. Of rows that repeat a doc_id the texts are
-    numbered alike, and a paragraph is removed from all of them.
+    NULL and empty texts and rows without doc_id have no passages. Of rows that repeat a doc_id the words are numbered
+    alike, and a passage is removed from all of them.
     """
     bands, rows = tune_bands(HASHES, percent / 100, RECALL)
 
@@ -123,33 +205,51 @@ def find_repeats(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS)
     repeated = named.where("n > 1 or root is not null").select("mark1", "mark2", F.coalesce("root", "first").alias("root"))
     later = signed.select("id", "n_words", "mark1", "mark2").join(repeated, ["mark1", "mark2"]).where("id <> root").select(
         "id.*", "n_words", F.col("root.doc_id").alias("first_doc_id"), F.col("root.place").alias("first_place")).distinct()
-    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    words = F.sum("n_words").over(Window.partitionBy("doc_id", "run"))
-    return later.withColumn("run", run).withColumn("passage_words", words).where(
-        F.col("passage_words") >= min_words).drop("run")
+    pieces = later.select("doc_id", "place", "n_words", "first_doc_id", "first_place").union(repeated_runs(texts, min_words))
+    order = Window.partitionBy("doc_id").orderBy("place")
+    reach = F.max(F.col("place") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.withColumn("begins", F.coalesce(F.col("place") > reach, F.lit(True)).cast("int"))
+    first = F.min_by(F.struct("first_doc_id", "first_place"), F.struct("place", "first_doc_id", "first_place"))
+    return pieces.withColumn("passage", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "doc_id", "passage").agg(F.min("place").alias("place"), F.max(F.col("place") + F.col("n_words")).alias("end"),
+                                 first.alias("first")).select(
+        "doc_id", "place", (F.col("end") - F.col("place")).alias("n_words"), "first.*").where(F.col("n_words") >= min_words)
 
 
-def without(text: str, gone: set[int]) -> str:
-    """A text without the paragraphs of the given places; lines of white space only are not counted and stay."""
-    kept, place = [], -1
-    for line in text.split("\n"):
-        filled = bool(line.strip(" \t\n\v\f\r"))
-        place += filled
-        if not (filled and place in gone):
-            kept.append(line)
-    return "\n".join(kept)
+def without(text: str, gone: list[tuple[int, int]]) -> str:
+    """A text without the given passages (first word, number of words), which do not overlap.
+
+    Of the white space before and after a passage the one with more line breaks stays, at either end of the text the outer.
+    """
+    words = [m.span() for m in WORD.finditer(text)]
+    kept, at = [], 0
+    for place, n in sorted(gone):
+        if place >= len(words):
+            break
+        end = min(place + n, len(words))
+        before = text[words[place - 1][1] if place else 0:words[place][0]]
+        after = text[words[end - 1][1]:words[end][0] if end < len(words) else len(text)]
+        kept.append(text[at:words[place][0] - len(before)])
+        if not place:
+            kept.append(before)
+        elif end == len(words):
+            kept.append(after)
+        else:
+            kept.append(max(before, after, key=lambda gap: gap.count("\n")))
+        at = words[end - 1][1] + len(after)
+    return "".join(kept) + text[at:]
 
 
 def remove_paragraphs(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    """``docs`` without the paragraphs listed in ``removals`` (``doc_id``, ``place``); all columns stay as they are.
+    """``docs`` without the passages listed in ``removals`` (``doc_id``, ``place``, ``n_words``); all columns stay as they are.
 
     A document of which nothing but white space would remain is left out. Texts without removals are not touched.
     """
     def strip(texts: pd.Series, gone: pd.Series) -> pd.Series:
-        return pd.Series([without(t, set(g)) if t is not None and g is not None else None for t, g in zip(
+        return pd.Series([without(t, [(r["place"], r["n_words"]) for r in g]) if t is not None and g is not None else None for t, g in zip(
             texts, gone, strict=True)], dtype=object)
 
-    gone = removals.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("place").alias("__gone"))
+    gone = removals.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set(F.struct("place", "n_words")).alias("__gone"))
     joined = docs.join(gone, docs["doc_id"] == F.col("__id"), "left")
     edited = F.col("__gone").isNotNull()
     # Only texts with removals go to Python.
@@ -160,5 +260,5 @@ def remove_paragraphs(docs: DataFrame, removals: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs of passages that earlier documents already hold, among all documents."""
+    """Passages that earlier text already holds, among all documents."""
     return find_repeats(read_table(spark, data_dir, "documents"))

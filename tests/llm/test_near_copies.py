@@ -115,6 +115,22 @@ def test_passages_go_and_notices_stay(spark, odd_docs, no_docs):
     assert find_repeats(no_docs).count() == 0
 
 
+def test_passages_in_mid_line_go_to_their_last_word(spark):
+    rng = random.Random(3)
+    texts = {i: [f"w{rng.randrange(10**6)}" for _ in range(150)] for i in range(12)}  # made-up words
+    for i in range(1, 12):
+        n = 45 + i  # the first four are too short
+        texts[i][10 * i - 5:10 * i - 5] = texts[0][i:i + n]
+    texts[20] = ["again"] * 120  # its first 50 words stay
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    repeats = find_repeats(docs)
+    want = {(i, 10 * i - 5, 45 + i, 0, i) for i in range(5, 12)} | {(20, 50, 70, 20, 0)}
+    assert {tuple(r) for r in repeats.collect()} == want
+    left = {r.doc_id: r.text for r in remove_paragraphs(docs, repeats).collect()}
+    cuts = {i: (place, n) for i, place, n, _, _ in want}
+    assert left == {i: " ".join(t[:cuts[i][0]] + t[sum(cuts[i]):] if i in cuts else t) for i, t in texts.items()}
+
+
 def test_spot_signature_groups_match_all_pairs(spark):
     rng = random.Random(5)
     texts = {i: " ".join(f"the {w}" for w in t.split()) for i, t in edited_texts(90, 7).items()}
