@@ -1,4 +1,5 @@
-"""Document fingerprints from spot signatures: content words that follow common words. DataFrame functions only."""
+"""Document fingerprints from spot signatures: content words that follow common words, or each other where there are no
+common ones. DataFrame functions only."""
 
 from __future__ import annotations
 
@@ -19,6 +20,8 @@ COMMON = ("the of and to in is that for with was on be by this are as "
           "le la les et des du une que est pour dans qui par "
           "el los las y del se por con una para").split()
 CHAIN = 2           # content words in a signature
+STRETCH = 8         # so many content words without a common one start a signature by themselves
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"  # letters of scripts without word spaces
 LEAST_LIKENESS = 0.05
 BUCKET_ROWS = 2000  # documents that one window sorts
 
@@ -27,14 +30,34 @@ def spot_signatures(text: Column) -> Column:
     """The set of a text's signatures as a sorted array of hashes.
 
     A signature is a common word with the next ``CHAIN`` other words, letters lower-cased, punctuation and further
-    common words skipped. A text without one has a single signature of all its words, also when it has none.
+    common words skipped. Where ``STRETCH`` words in a row are not common, as in lists and in other languages, the first
+    of them starts a signature, too; so an edit changes only the signatures around it, whatever the text. Letters of
+    scripts without word spaces count as words. A text without any such place has all its runs of ``CHAIN`` + 1 words,
+    and a shorter one has a single signature of all its words, also when it has none.
     """
-    common = "(?:" + "|".join(COMMON) + ")"
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit("  "))
-    chain = rf"(?<= )(?=({common}(?:(?: {common}(?= ))*+ [^ ]+){{{CHAIN}}}) )"
-    found = F.regexp_extract_all(words, F.lit(chain), F.lit(1))
-    found = F.transform(found, lambda s: F.hash(F.regexp_replace(s, f" {common}(?= )", "")))
-    return F.sort_array(F.array_distinct(F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(F.trim(words))))))
+    spaced = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    spaced = F.when(spaced.rlike(UNSPACED), F.regexp_replace(spaced, rf"(?<={UNSPACED})(?! )", " ")).otherwise(spaced)
+    # Common words are marked once, so that the searches below tell them by one letter.
+    words = F.regexp_replace(F.concat(F.lit(" "), spaced, F.lit("  ")), f" (?=(?:{'|'.join(COMMON)}) )", " =")
+    common, other = "=[^ ]++", "[^= ][^ ]*+"
+    after_common = f"{common}(?:(?: {common})*+ [^ ]++){{{CHAIN}}}"
+    in_stretch = f"{other}(?: {other}){{{CHAIN}}}(?=(?: {other}){{{STRETCH - CHAIN - 1}}} )"
+
+    def starts(words: Column, chain: str) -> Column:
+        return F.regexp_extract_all(words, F.lit(f" (?=({chain}) )"), F.lit(1))
+
+    def signatures(words: Column) -> Column:
+        found = F.transform(starts(words, f"{after_common}|{in_stretch}"), lambda s: F.hash(F.regexp_replace(s, f" {common}", "")))
+        runs = F.transform(starts(words, f"[^ ]++(?: [^ ]++){{{CHAIN}}}"), lambda s: F.hash(s))
+        return once(found, lambda f: F.when(F.size(f) > 0, f).otherwise(once(runs, lambda r: F.when(
+            F.size(r) > 0, r).otherwise(F.array(F.hash(F.trim(words)))))))
+
+    return F.sort_array(F.array_distinct(once(words, signatures)))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), lambda v: use(v)), 1)
 
 
 def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:

@@ -9,7 +9,7 @@ from churnlab.llm.embedding_dedup import link_vectors
 from churnlab.llm.linking import tune_bands
 from churnlab.llm.near_dedup import near_duplicates, super_minhash
 from churnlab.llm.passages import find_repeats, remove_paragraphs
-from churnlab.llm.spot_signatures import fingerprints, near_copies
+from churnlab.llm.spot_signatures import COMMON, fingerprints, near_copies
 
 
 def smallest_reachable(ids, linked):
@@ -140,3 +140,17 @@ def test_spot_signature_groups_match_all_pairs(spark):
     want = smallest_reachable(texts, lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
     got = {r.id: r.root for r in near_copies(signed).collect()}
     assert {i: got.get(i, i) for i in texts} == want
+
+
+def test_edited_texts_without_common_words_stay_alike(spark):
+    # Made-up texts: a list, Cyrillic words, Chinese letters without spaces, and nothing but common words.
+    rng = random.Random(9)
+    texts = [[f"item{i}" for i in range(90)], ["".join(rng.choices("абвгдежзик", k=6)) for _ in range(90)],
+             [chr(0x4E00 + rng.randrange(5000)) for _ in range(90)], rng.choices(COMMON, k=90)]
+    rows = []
+    for i, words in enumerate(texts):
+        gap = "" if i == 2 else " "
+        rows += [(2 * i, gap.join(words)), (2 * i + 1, gap.join([*words[:40], words[0], *words[41:]]))]
+    signed = fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert all(len(r.signatures) > 60 for r in signed.collect())
+    assert {(r.id, r.root) for r in near_copies(signed).collect()} == {(1, 0), (3, 2), (5, 4), (7, 6)}
