@@ -75,6 +75,23 @@ def hotelling_two_sample(moments: dict, first, second) -> dict:
     return {"t2": t2, "f": float(f), "df1": int(p), "df2": int(n - p - 1), "p_value": float(D.f_sf(f, p, n - p - 1))}
 
 
+def hotelling_one_sample(n: int, mean: np.ndarray, cov: np.ndarray) -> dict:
+    """T² of the hypothesis that the mean vector is zero, with its F value and p-value; None if there are too few rows or their
+    covariance is singular. Columns are first scaled to unit variance, so their units don't decide what counts as singular."""
+    p = len(mean)
+    out = {"n": int(n), "t2": None, "f": None, "df1": p, "df2": int(n - p), "p_value": None}
+    spread = np.sqrt(np.diag(cov))
+    if n <= p or not np.isfinite(cov).all() or not spread.all():
+        return out
+    scaled = cov / np.outer(spread, spread)
+    if np.linalg.eigvalsh(scaled)[0] < 1e-12:
+        return out
+    m = mean / spread
+    t2 = float(n * m @ np.linalg.inv(scaled) @ m)
+    f = (n - p) / (p * (n - 1)) * t2
+    return out | {"t2": t2, "f": f, "p_value": float(D.f_sf(f, p, n - p))}
+
+
 def box_m_test(moments: dict) -> dict:
     groups = list(moments.values())
     g = len(groups)

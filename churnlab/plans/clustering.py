@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab.operators import models as MD
 from churnlab.operators import unsupervised as U
 from churnlab.operators.moments import pairwise_correlations
-from churnlab.operators.ranking import hash_order
 from churnlab.session import materialize
 from churnlab.sources.snapshot import FEATURE_COLUMNS, KEY, load_current, month, with_target
 from churnlab.sources.tables import table_path
@@ -81,9 +78,9 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 11) -> DataFrame:
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9).fit(_vectors(spark, data_dir))
-    return model.transform(_vectors(spark, data_dir)).select("numero_de_cliente",
-                                                             (F.col("prediction") + 1).cast("int").alias("cluster"))
+    vec = _vectors(spark, data_dir)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9).fit(vec)
+    return model.transform(vec).select("numero_de_cliente", (F.col("prediction") + 1).cast("int").alias("cluster"))
 
 
 def hierarchical_assign(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 11) -> DataFrame:
@@ -122,48 +119,38 @@ def best_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.orderBy(F.col("silhouette").desc(), "k").limit(1).select("k", "silhouette")
 
 
-def _distance(a: list[str], b: list[str]):
-    return F.sqrt(sum(((F.col(x) - F.col(y)) ** 2 for x, y in zip(a, b)), F.lit(0.0)))
+LEAST_FALL = 1e-4  # share of the total distance by which a turn must lower it for another turn to follow
 
 
-def kmedoids(z: DataFrame, k: int, seed: int = 1, candidates: int = 16) -> tuple[DataFrame, float]:
-    """k medoids among rows: start from the rows nearest to k-means centres, then per round reassign rows and let
-    each cluster move its medoid to the best of its current medoid and ``candidates`` member rows, new ones in each
-    round (cost = total distance of the cluster's rows, one aggregation per round), until no medoid moves."""
+def kmedoids(z: DataFrame, k: int, seed: int = 1) -> tuple[DataFrame, float, list[float]]:
+    """k medoids among rows: the assigned rows, their mean distance to the medoid, and the total distance after each turn.
+
+    Free centres start at those of k-means. Each turn, one aggregation, assigns rows to the nearest centre and moves every centre
+    towards the geometric median of its rows, which never raises the total distance. Once it hardly falls any more, the row nearest to
+    each centre becomes the medoid.
+    """
     cols = PROFILE_COLUMNS
-    med_cols = [f"_m_{c}" for c in cols]
-    vec = U.vectors(z, cols, [*KEY, *cols])
-    centres = KMeans(k=k, seed=seed, maxIter=20).fit(vec).clusterCenters()
-    start = []
-    for j, centre in enumerate(centres):
-        d = F.sqrt(sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0)))
-        start.append(z.withColumn("_d", d).orderBy("_d", *KEY).first())
-    medoids = [[float(r[c]) for c in cols] for r in start]
-    for turn in count():
-        table = z.sparkSession.createDataFrame([(j, *m) for j, m in enumerate(medoids)],
-                                               "_c int, " + ", ".join(f"{c} double" for c in med_cols))
-        dists = [F.sqrt(sum(((F.col(c) - F.lit(m[i])) ** 2 for i, c in enumerate(cols)), F.lit(0.0)))
-                 for m in medoids]
-        assigned = z.withColumn("_dist", F.array(*dists)).withColumn(
-            "_c", F.array_position(F.col("_dist"), F.array_min("_dist")).cast("int") - 1)
-        cand = assigned.withColumn("_r", F.row_number().over(Window.partitionBy("_c").orderBy(hash_order(seed + turn, *KEY))))
-        cand = cand.where(F.col("_r") <= candidates).select("_c", *[F.col(c).alias(m) for c, m in zip(cols, med_cols)])
-        cand = cand.unionByName(table)
-        cost = assigned.select("_c", *cols).join(F.broadcast(cand), "_c").groupBy("_c", *med_cols).agg(
-            F.sum(_distance(cols, med_cols)).alias("_cost"))
-        best = cost.withColumn("_b", F.row_number().over(Window.partitionBy("_c").orderBy("_cost", *med_cols))) \
-            .where("_b = 1").collect()
-        new = [list(m) for m in medoids]
-        for r in best:
-            new[r["_c"]] = [float(r[m]) for m in med_cols]
-        if new == medoids:
+    centres = [list(map(float, c)) for c in KMeans(k=k, seed=seed, maxIter=20).fit(U.vectors(z, cols, KEY)).clusterCenters()]
+    totals: list[float] = []
+    while True:
+        near = _nearest(z, centres)
+        pull = 1 / F.greatest("_dist", F.lit(1e-9))
+        moved = near.groupBy("prediction").agg(F.sum("_dist").alias("total"), F.sum(pull).alias("pull"), *[F.sum(pull * F.col(c)).alias(c) for c in cols],
+                                               F.min_by(F.array(*cols), F.struct("_dist", *cols)).alias("row")).collect()
+        totals.append(sum(r["total"] for r in moved))
+        if len(totals) > 1 and totals[-1] > totals[-2] * (1 - LEAST_FALL) or not totals[-1]:
             break
-        medoids = new
-    dists = [F.sqrt(sum(((F.col(c) - F.lit(m[i])) ** 2 for i, c in enumerate(cols)), F.lit(0.0))) for m in medoids]
-    final = z.withColumn("_dist", F.array(*dists)).withColumn(
-        "prediction", (F.array_position(F.col("_dist"), F.array_min("_dist")) - 1).cast("int"))
-    mean_distance = final.agg(F.avg(F.array_min("_dist"))).first()[0]
-    return U.vectors(final, cols, [*KEY, "prediction"]), float(mean_distance)
+        for r in moved:
+            centres[r["prediction"]] = [r[c] / r["pull"] for c in cols]
+    final = _nearest(z, [r["row"] for r in moved])
+    return U.vectors(final, cols, [*KEY, "prediction"]), float(final.agg(F.avg("_dist")).first()[0]), totals
+
+
+def _nearest(z: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Each row's nearest centre (``prediction``) and its Euclidean distance (``_dist``)."""
+    dists = F.array(*[F.sqrt(sum(((F.col(c) - v) ** 2 for c, v in zip(PROFILE_COLUMNS, m)), F.lit(0.0))) for m in centres])
+    near = z.withColumn("_all", dists).withColumn("_dist", F.array_min("_all"))
+    return near.withColumn("prediction", (F.array_position("_all", F.col("_dist")) - 1).cast("int")).drop("_all")
 
 
 def kmedoids_sweep(spark: SparkSession, data_dir: str, kmax: int = 10) -> DataFrame:
@@ -171,7 +158,7 @@ def kmedoids_sweep(spark: SparkSession, data_dir: str, kmax: int = 10) -> DataFr
 
     def run(k):
         def job():
-            assigned, mean_distance = kmedoids(z, k)
+            assigned, mean_distance, _ = kmedoids(z, k)
             return k, mean_distance, _silhouette(assigned)
         return job
 

@@ -322,21 +322,6 @@ def cross_validated_trial(spark: SparkSession, folded: DataFrame, k: int, params
         budget = min(cap, budget * 2)
 
 
-def cv_trial(spark: SparkSession, data_dir: str, rate: float = 0.0970571, output: str | None = None,
-             cap: int = MAX_ROUNDS) -> DataFrame:
-    """One tuning trial: three stratified folds, depth 3, 36 bins, patience floor(50 + 5 / rate) rounds."""
-    vec, _ = _labelled_vectors(spark, data_dir)
-    folded = materialize(stratified_folds(vec, 3, 1))
-    patience = math.floor(50 + 5 / rate)
-    params = {"learning_rate": rate, "max_depth": 3, "max_bin": 36, "seed": 1}
-    r = cross_validated_trial(spark, folded, 3, params, patience, cap)
-    root = output or job_folder(spark, "cv_trial")
-    row = spark.createDataFrame([(r["best_iteration"], [float(x) for x in r["fold_gains"]], float(r["gain"]))],
-                                "best_iteration int, fold_gains array<double>, gain double")
-    row.withColumn("params", F.lit(json.dumps(params))).write.mode("append").parquet(os.path.join(root, "trials"))
-    return row
-
-
 def _refit_params(p) -> dict:
     depth = p["max_depth"] if p["max_depth"] is not None else (
         max(1, math.ceil(math.log2(p["num_leaves"]))) if p["num_leaves"] else 5)

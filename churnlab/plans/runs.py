@@ -68,6 +68,25 @@ def contact_list(spark: SparkSession, data_dir: str, threshold: float = CONTACT_
     return spark.read.schema("numero_de_cliente long, Predicted int").option("header", True).csv(path)
 
 
+def contact_list_changes(spark: SparkSession, data_dir: str, threshold: float = CONTACT_THRESHOLD, output: str | None = None) -> DataFrame:
+    """Who was kept, added or dropped between the two latest runs' contact lists for the newest month.
+
+    How many customers each of the two runs contacts and leaves out is written beside it (``run_counts``).
+    """
+    scores = _scores(spark, data_dir).where(F.col("foto_mes") == SCORE_MONTH)
+    runs = scores.groupBy("run_id").agg(F.max("scored_at").alias("_last")).orderBy(F.desc("_last"), F.desc("run_id")).limit(2).collect()
+    new, old = ([r["run_id"] for r in runs] + [None, None])[:2]
+    best = best_scores(scores.where(F.col("run_id").isin([r for r in (new, old) if r is not None]) & (F.col("numero_de_cliente") > 0)))
+    counts = best.groupBy("run_id").agg(F.count_if(F.col("score") > threshold).alias("contacted"),
+                                        F.count_if(~F.coalesce(F.col("score") > threshold, F.lit(False))).alias("left_out"))
+    counts.write.parquet(os.path.join(output or job_folder(spark, "contact_list_changes"), "run_counts"))
+    both = best.groupBy("numero_de_cliente").agg(F.max(F.when(F.col("run_id") == F.lit(new), F.col("score"))).alias("new_score"),
+                                                 F.max(F.when(F.col("run_id") == F.lit(old), F.col("score"))).alias("old_score"))
+    on_new, on_old = (F.coalesce(F.col(c) > threshold, F.lit(False)) for c in ("new_score", "old_score"))
+    change = F.when(on_new & on_old, "kept").when(on_new, "added").when(on_old, "dropped")
+    return both.select("numero_de_cliente", change.alias("change"), "new_score", "old_score").where("change IS NOT NULL")
+
+
 def run_name_expr(created, model, positives):
     """``yyyy-MM-dd_HH-mm-ss_<model>_positives_<n>`` with unsafe characters replaced by '-'."""
     name = F.concat_ws("_", F.date_format(created, "yyyy-MM-dd_HH-mm-ss"), model, F.lit("positives"),
@@ -117,6 +136,16 @@ SELECT numero_de_cliente,
 FROM model_scores WHERE run_id = (SELECT run_id FROM run) AND numero_de_cliente > 0
 GROUP BY numero_de_cliente"""
 
+CONTACT_LIST_CHANGES_SQL = f"""
+WITH s AS (SELECT * FROM model_scores WHERE foto_mes = 202011),
+r AS (SELECT run_id, row_number() OVER (ORDER BY max(scored_at) DESC, run_id DESC) AS n FROM s GROUP BY run_id),
+b AS (SELECT numero_de_cliente, n, max(CASE WHEN NOT {nan_sql('score')} THEN score END) AS score FROM s JOIN r USING (run_id)
+      WHERE n <= 2 AND numero_de_cliente > 0 GROUP BY ALL),
+j AS (SELECT numero_de_cliente, max(score) FILTER (WHERE n = 1) AS new_score, max(score) FILTER (WHERE n = 2) AS old_score FROM b GROUP BY 1)
+SELECT numero_de_cliente, CASE WHEN new_score > 0.031::DOUBLE AND old_score > 0.031::DOUBLE THEN 'kept'
+       WHEN new_score > 0.031::DOUBLE THEN 'added' ELSE 'dropped' END AS change, new_score, old_score
+FROM j WHERE new_score > 0.031::DOUBLE OR old_score > 0.031::DOUBLE"""
+
 RUN_LOG_SINK_SQL = f"""
 WITH b AS ({_BEST_ALL}),
 p AS (SELECT run_id, count(DISTINCT numero_de_cliente) AS positives FROM b WHERE score > 0.031::DOUBLE

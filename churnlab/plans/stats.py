@@ -11,8 +11,9 @@ from churnlab.operators.drift import long_values
 from churnlab.sources.snapshot import KEY, load_current, month, with_target
 from churnlab.sources.tables import table_path
 
-TRAIN_MONTH = 202009
+TRAIN_MONTH, SCORE_MONTH = 202009, 202011
 TEST_COLUMNS = ["mcuentas_saldo", "mpasivos_margen", "ctrx_quarter", "cliente_edad"]
+CHANGE_COLUMNS = ["mcuentas_saldo", "mpasivos_margen", "ctrx_quarter"]
 
 
 def _labelled_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,18 @@ def hotelling_t2(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "t2 double, f double, df1 int, df2 long, p_value double")
 
 
+def hotelling_one_sample(spark: SparkSession, data_dir: str, columns: list[str] = CHANGE_COLUMNS) -> DataFrame:
+    """Whether customers changed at all between the training and the scoring month: one-sample T² of their differences."""
+    both = load_current(spark, table_path(data_dir, "monthly_snapshot")).where(F.col("foto_mes").isin(TRAIN_MONTH, SCORE_MONTH))
+    at = {m: [F.max(F.when(F.col("foto_mes") == m, F.col(c).cast("double"))).alias(f"{c}_{m}") for c in columns] for m in (TRAIN_MONTH, SCORE_MONTH)}
+    pairs = both.groupBy("numero_de_cliente").agg(F.count("*").alias("months"), *at[TRAIN_MONTH], *at[SCORE_MONTH]).where("months = 2")
+    changes = pairs.select(*[(F.col(f"{c}_{SCORE_MONTH}") - F.col(f"{c}_{TRAIN_MONTH}")).alias(c) for c in columns])
+    finite = S.complete_rows(changes, columns).where(" AND ".join(f"abs({c}) < double('inf')" for c in columns))
+    n, mean, cov = S.group_moments(finite.withColumn("_g", F.lit(0)), "_g", columns).get(0, (0, np.zeros(len(columns)), np.zeros([len(columns)] * 2)))
+    r = S.hotelling_one_sample(n, mean, np.array(cov, float))
+    return spark.createDataFrame([tuple(r.values())], "n long, t2 double, f double, df1 int, df2 long, p_value double")
+
+
 def box_m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box's M test that churners and stayers share one covariance matrix (chi-square approximation)."""
     r = S.box_m_test(S.group_moments(_labelled_complete(spark, data_dir), "target", TEST_COLUMNS))

@@ -61,3 +61,11 @@ def test_variable_clusters_cover_columns_once(spark, sf001):
     rows = CL.variable_clusters(spark, sf001).collect()
     names = [c for r in rows for c in r.columns.split(",")]
     assert len(names) == len(set(names)) and len(rows) <= 5
+
+def test_medoids_are_rows_and_every_turn_lowers_the_distance(spark, sf001):
+    z = CL._standard(spark, sf001)
+    assigned, mean_distance, totals = CL.kmedoids(z, 4)
+    assert all(b <= a for a, b in zip(totals, totals[1:]))
+    x = np.array([r["features"].toArray() for r in assigned.collect()])
+    around_mean = np.sqrt(((x - x.mean(axis=0)) ** 2).sum(axis=1)).mean()
+    assert assigned.count() == len(x) and mean_distance < around_mean
