@@ -1,32 +1,76 @@
-"""Connected components of a distributed list of links, by alternating large-star and small-star steps."""
+"""Connected components of a distributed list of links, by contracting the graph until no link is left."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from churnlab.llm.stored import stored
 
 
+FEW_LINKS = 200_000  # so many are joined by a single task
+
+
+def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each id of the links in ``batches`` but the smallest of its component (``id``), with that smallest one (``into``)."""
+    table = pa.Table.from_batches(list(batches))
+    if not len(table):
+        return
+    ids = pa.chunked_array([*table.column(0).chunks, *table.column(1).chunks]).combine_chunks()
+    names = [tuple(x.values()) if isinstance(x, dict) else x for x in ids.to_pylist()]
+    at = {name: i for i, name in reversed(list(enumerate(names)))}
+    above = dict.fromkeys(at)
+
+    def top(x):
+        while above[x] is not None:
+            if above[above[x]] is not None:
+                above[x] = above[above[x]]
+            x = above[x]
+        return x
+
+    for a, b in zip(names[:len(table)], names[len(table):]):
+        a, b = top(a), top(b)
+        if a != b:
+            above[max(a, b)] = min(a, b)
+    found = [(at[x], at[top(x)]) for x in at if above[x] is not None]
+    yield pa.record_batch([ids.take(pa.array(side, pa.int64())) for side in zip(*found)], ["id", "into"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For every id in ``links`` (columns ``a`` and ``b`` of any orderable type) other than the smallest of its
     component: ``id`` and ``root``, that smallest id.
 
-    Each step points nodes at the smallest neighbour they know of, until only stars around the roots remain. All
-    minima are combined before they are shuffled, so a node with very many links is no burden for one task.
-    Self-links and rows with a NULL end are ignored.
+    In each step every node joins the one among itself and its neighbours whose hash is smallest, and links between joined
+    nodes vanish. The hashes change with the step, so a step removes a good part of the nodes whatever the shape of the graph; copies around one
+    text are done after a step or two. All minima are combined before they are shuffled, so a node with very many links
+    is no burden for one task. Once few links are left, one task joins them by union-find. Self-links and rows with a NULL end are ignored.
     """
-    stars = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    stars, before = stored(stars), None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return stars.select(F.col("u").alias("id"), F.col("v").alias("root"))
-        before = state
-        both = stars.union(stars.select("v", "u"))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(
-            stars.join(low, "u").select("u", F.col("m").alias("v"))).distinct()
-        low = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = stored(small.union(low).distinct())
+    steps = []
+    edges = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    for step in count():
+        if edges.count() <= FEW_LINKS:
+            kind = edges.schema["a"].dataType
+            steps.append(stored(edges.coalesce(1).mapInArrow(union_find, StructType([StructField(c, kind) for c in ("id", "into")]))))
+            break
+        both = edges.union(edges.select("b", "a"))
+        draw = lambda c: F.struct(F.xxhash64(c, F.lit(step)).alias("draw"), F.col(c).alias("id"))
+        joined = stored(both.groupBy(F.col("a").alias("id")).agg(F.min(draw("b")).alias("other")).select(
+            "id", F.least(draw("id"), "other")["id"].alias("into")))
+        steps.append(joined)
+        ends = [joined.select(F.col("id").alias(c), F.col("into").alias(f"into_{c}")) for c in ("a", "b")]
+        left = edges.join(ends[0], "a").join(ends[1], "b").where("into_a <> into_b")
+        edges = stored(left.select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")).distinct())
+    final = steps.pop()
+    if not steps:
+        return final.withColumnRenamed("into", "root")
+    while steps:
+        later = final.select(F.col("id").alias("into"), F.col("into").alias("end"))
+        final = steps.pop().join(later, "into", "left").select("id", F.coalesce("end", "into").alias("into"))
+    final = stored(final)
+    smallest = final.groupBy("into").agg(F.min("id").alias("root"))
+    return final.join(smallest, "into").where("id <> root").select("id", "root")

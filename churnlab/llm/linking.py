@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.components import connected_components
 from churnlab.llm.stored import stored
 
-PAIRS_PER_MEMBER = 4
+PAIRS_PER_MEMBER = 64
 OUTLINE_WORDS = 4
 BROADCAST_ROWS = 1_000_000
 MORE_CENTRES = 8
@@ -40,14 +40,26 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("common") >= percent * both).select("a", "b")
 
 
-def can_match(a: Column, b: Column, percent: int) -> Column:
+def can_match(a: Column, b: Column, percent: int, places: int = 0) -> Column:
     """Whether two sets can be alike, told from their ``outlines`` (structs of ``n`` and ``bits``).
 
     Sets alike by ``percent`` hundredths differ in few items for their sizes, and each of these turns over at most one
-    bit; so no pair that is alike is ever turned away.
+    bit; so no pair that is alike is ever turned away by them.
+
+    With ``places``, two bits for each place of the sets' signatures follow. A place differs with a chance of three quarters of the
+    share of items not in common; four standard deviations above what is expected at ``percent``, the pair is turned away, which hits
+    fewer than one alike pair in ten thousand.
     """
-    differ = F.greatest(F.abs(a["n"] - b["n"]), sum(F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(OUTLINE_WORDS)))
-    return (100 + percent) * differ <= (100 - percent) * (a["n"] + b["n"])
+    def differing(i: int) -> Column:
+        return a["bits"][i].bitwiseXOR(b["bits"][i])
+
+    differ = F.greatest(F.abs(a["n"] - b["n"]), sum(F.bit_count(differing(i)) for i in range(OUTLINE_WORDS)))
+    alike = (100 + percent) * differ <= (100 - percent) * (a["n"] + b["n"])
+    if places:
+        words, share = -(-places // 64), 0.75 * (100 - percent) / 100
+        other = sum(F.bit_count(differing(OUTLINE_WORDS + i).bitwiseOR(differing(OUTLINE_WORDS + words + i))) for i in range(words))
+        alike = alike & (other <= share * places + 4 * (places * share * (1 - share)) ** 0.5)
+    return alike
 
 
 def small_side(ids: DataFrame) -> DataFrame:
@@ -55,59 +67,53 @@ def small_side(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, places: int = 0) -> DataFrame:
     """Links (``a``, ``b``) that connect all ids which verified pairs within common buckets connect.
 
     ``buckets`` has ``key`` and ``id``; ``outlines`` has ``id`` and ``outline`` of each set, see ``can_match``; ``sets_of`` gives
-    the sets (``id``, ``items``) of a table of ids.
+    the sets (``id``, ``items``) of a table of ids. Buckets with the same members count once.
 
-    In the first turn every bucket compares one centre, the member met in most buckets, with all others. In each
-    further turn there are ``MORE_CENTRES`` times as many, chosen by hash, and only members not yet connected to them
-    are compared. Centres leave the bucket after their turn. So a large group of copies is connected after a turn or
-    two in a number of comparisons proportional to its size. Once the pairs still open are few for the number of
-    members, all of them are compared: each pair of a bucket is compared or already connected otherwise.
+    In the first turn every bucket compares one centre, the member with the smallest hash, with all others, so a large group of copies
+    is connected by a number of comparisons proportional to its size. After that only members of different components are compared: all of them
+    once their pairs are few for the number of members, before that each with ``MORE_CENTRES`` times as many centres in every turn. Centres
+    leave the bucket after their turn. So each pair of a bucket is compared or already connected otherwise.
     """
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(shared, "key"))
-    ids = stored(members.groupBy("id").agg(F.sum("n").alias("met")).join(outlines, "id"))
-    members = members.select("key", "id").join(ids, "id").withColumn("root", F.col("id"))
-    columns, links = ["key", "id", "met", "outline", "root"], None
+    keys = buckets.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark")).where("n > 1").dropDuplicates(["n", "mark"])
+    members = stored(buckets.join(keys.select("key"), "key").join(outlines, "id").select("key", "id", "outline"))
+    links = None
     for turn in count():
-        # Buckets which still hold members of different components, and how many pairs those make.
-        parts = members.groupBy("key", "root").agg(F.count("*").alias("n"))
-        open_ = parts.groupBy("key").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same")).where(
-            "all * all > same")
-        members = stored(members.select(columns).join(open_, "key").withColumn(
-            "pairs", (F.col("all") - F.col("same") / F.col("all")) / 2))
-        total, pairs = members.agg(F.count("*"), F.sum("pairs")).first()
-        if not total:
-            break
-        last = pairs <= PAIRS_PER_MEMBER * total
-        if last:
-            centre = F.lit(True)
+        if not turn:
+            centres = members.groupBy("key").agg(F.min_by(F.struct("id", "outline"), F.struct(F.xxhash64("id"), "id")).alias("centre")).select("key", "centre.*")
+            tried, last = members.withColumn("root", F.col("id")), False
+            centres = centres.withColumn("root", F.col("id"))
         else:
-            top = members.groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("top"))
-            members = members.join(top, "key")
-            chosen = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("all")) < MORE_CENTRES**turn - 1
-            centre = (F.col("id") == F.col("top")) | chosen
-        members = members.select(*columns, "all", centre.alias("centre"))
-        members = members if last else stored(members)
-        centres = members.where("centre").select("key", *[F.col(c).alias(f"{c}_a") for c in columns[1:]])
-        tried = members.join(centres, "key").where("root <> root_a and (not centre or id_a < id)").where(
-            can_match(F.col("outline"), F.col("outline_a"), percent))
-        tried = stored(tried.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct())
-        wanted = stored(tried.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        found = stored(alike(tried, stored(sets_of(small_side(wanted))), percent)) if not tried.isEmpty() else None
-        if found is not None and not found.isEmpty():
+            if links is not None:
+                roots = connected_components(links)
+                members = members.select("key", "id", "outline").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+            else:
+                members = members.withColumn("root", F.col("id"))
+            # Buckets which still hold members of different components, and how many pairs those make.
+            parts = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+            open_ = parts.groupBy("key").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same")).where("all * all > same")
+            members = stored(members.join(open_, "key").withColumn("pairs", (F.col("all") - F.col("same") / F.col("all")) / 2))
+            total, pairs = members.agg(F.count("*"), F.sum("pairs")).first()
+            if not total:
+                break
+            last = pairs <= PAIRS_PER_MEMBER * total
+            chosen = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("all")) < MORE_CENTRES**turn
+            tried, centres = members, members if last else members.where(chosen)
+        around = stored(centres.select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "outline", "root")]))
+        once = F.col("id_a") < F.col("id") if last else F.col("id_a") != F.col("id")
+        pairs = tried.join(around, "key").where(once & (F.col("root") != F.col("root_a")) & can_match(F.col("outline"), F.col("outline_a"), percent, places))
+        pairs = stored(pairs.select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct())
+        if not pairs.isEmpty():
+            wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+            found = stored(alike(pairs, stored(sets_of(small_side(wanted))), percent))
             links = found if links is None else links.union(found)
-            roots = None if last else connected_components(links).withColumnRenamed("root", "now")
-        else:
-            roots = None
         if last:
             break
-        members = members.where("not centre")
-        if roots is not None:
-            members = members.join(roots, "id", "left").withColumn("root", F.coalesce("now", "id"))
+        if turn:
+            members = members.where(~chosen)
     if links is None:
         none = buckets.select(F.col("id").alias("a"), F.col("id").alias("b"))
         return none.where(F.lit(False))

@@ -16,8 +16,9 @@ from churnlab.llm.linking import linked, tune_bands
 from churnlab.llm.stored import stored
 from churnlab.sources.tables import read_table
 
-HASHES = 150
-RECALL = 0.99999
+HASHES = 252
+RECALL = 0.9995
+SLICE = 1 << 18  # bytes of text signed at a time
 GAMMA = U(0x9E3779B97F4A7C15)
 
 
@@ -48,7 +49,7 @@ def super_minhash(items: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
         np.minimum.at(signature.reshape(-1), owner * size + place, value)
         live = (signature.max(axis=1) >= j + 1)[owner]
         if places is None and live.any():
-            pick, places = pick[live], np.tile(np.arange(size, dtype=np.int32), (int(live.sum()), 1))
+            pick, places = pick[live], np.tile(np.arange(size, dtype=np.uint8 if size <= 256 else np.uint16), (int(live.sum()), 1))
             places[np.arange(len(pick)), pick] = 0
         elif not live.all():
             places = places[live] if places is not None else None
@@ -56,10 +57,20 @@ def super_minhash(items: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
     return signature
 
 
+def with_places(outline: pa.StructArray, signature: np.ndarray) -> pa.StructArray:
+    """Outlines with two more bits for each place of the signatures, in words of 64 places: first all low bits, then the high ones."""
+    words = -(-signature.shape[1] // 64)
+    marks = np.zeros((len(signature), 64 * words), np.uint64)
+    marks[:, :signature.shape[1]] = mix(np.ascontiguousarray(signature).view(np.uint64))
+    planes = [np.packbits((marks >> U(i) & U(1)).astype(bool), axis=1, bitorder="little").view(np.uint64) for i in (0, 1)]
+    bits = np.column_stack([outline.field("bits").flatten().to_numpy().view(np.uint64).reshape(len(signature), -1), *planes])
+    return pa.StructArray.from_arrays([outline.field("n"), list_array(bits.reshape(-1), np.arange(len(bits) + 1) * bits.shape[1])], ["n", "bits"])
+
+
 def document_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Slices of a batch with the distinct shingles of their texts: first row, end row, items and set bounds."""
     data, bounds = text_buffer(texts)
-    for at, to in slices(bounds):
+    for at, to in slices(bounds, SLICE):
         hashes, _, first = word_hashes(data[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at])
         made, ends = shingles(hashes, first, size)
         sets = [np.unique(made[ends[i]:ends[i + 1]]) for i in range(to - at)]
@@ -81,14 +92,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     def sign(batches):
         for batch in batches:
             for at, to, items, ends in document_sets(batch.column(1), shingle_words):
-                signature = super_minhash(items, ends, HASHES)[:, :bands * rows].view(np.uint64)
+                places = super_minhash(items, ends, HASHES)
+                signature = places[:, :bands * rows].view(np.uint64)
                 keys = np.zeros((to - at, bands), np.uint64) + np.arange(bands, dtype=np.uint64)
                 for r in range(rows):
                     keys = mix(keys * GAMMA + signature[:, r::rows])
                 marks = [span_sums(x, ends).view(np.int64) for x in (items, mix(items ^ GAMMA))]
                 yield pa.record_batch([
                     batch.column(0).slice(at, to - at), pa.array(np.diff(ends)), pa.array(marks[0]), pa.array(marks[1]),
-                    list_array(keys.reshape(-1), np.arange(to - at + 1) * bands), outlines(items, ends),
+                    list_array(keys.reshape(-1), np.arange(to - at + 1) * bands), with_places(outlines(items, ends), places),
                 ], ["doc_id", "n_shingles", "mark1", "mark2", "bands", "outline"])
 
     def gather(batches):
@@ -114,7 +126,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         return wanted.mapInArrow(gather, "id long, items array<long>")
 
     outlined = filled.select(F.col("doc_id").alias("id"), "outline").dropDuplicates(["id"])
-    roots = connected_components(linked(buckets, outlined, sets_of, percent).union(same))
+    roots = connected_components(linked(buckets, outlined, sets_of, percent, HASHES).union(same))
     out = signed.select("doc_id", "n_shingles").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("root", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
