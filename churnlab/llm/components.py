@@ -18,9 +18,10 @@ FEW_LINKS = 200_000  # so many are joined by a single task
 
 def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each id of the links in ``batches`` but the smallest of its component (``id``), with that smallest one (``into``)."""
-    table = pa.Table.from_batches(list(batches))
-    if not len(table):
+    links = [b for b in batches if len(b)]
+    if not links:
         return
+    table = pa.Table.from_batches(links)
     ids = pa.chunked_array([*table.column(0).chunks, *table.column(1).chunks]).combine_chunks()
     names = [tuple(x.values()) if isinstance(x, dict) else x for x in ids.to_pylist()]
     at = {name: i for i, name in reversed(list(enumerate(names)))}

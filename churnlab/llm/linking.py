@@ -101,10 +101,14 @@ def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame
                 break
             last = pairs <= PAIRS_PER_MEMBER * total
             chosen = F.pmod(F.xxhash64("id", F.lit(turn)), F.col("all")) < MORE_CENTRES**turn
+            if last:  # each row knows all buckets of its id, so that a pair is made in the first common one only
+                members = stored(members.join(members.groupBy("id").agg(F.collect_set("key").alias("keys")), "id"))
             tried, centres = members, members if last else members.where(chosen)
-        around = stored(centres.select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "outline", "root")]))
+        around = stored(centres.select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "outline", "root", *["keys"] * last)]))
         once = F.col("id_a") < F.col("id") if last else F.col("id_a") != F.col("id")
         pairs = tried.join(around, "key").where(once & (F.col("root") != F.col("root_a")) & can_match(F.col("outline"), F.col("outline_a"), percent, places))
+        if last:
+            pairs = pairs.where(F.array_min(F.array_intersect("keys", "keys_a")) == F.col("key"))
         pairs = stored(pairs.select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct())
         if not pairs.isEmpty():
             wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
