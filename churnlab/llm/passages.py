@@ -84,14 +84,17 @@ def anchors(hashes: np.ndarray, size: int, least: int) -> tuple[np.ndarray, np.n
 
 
 def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
-    """Every run of ``least`` words that occurs word for word before, in the order of doc_id and place.
+    """Runs of at least ``least`` words that occur word for word before, in the order of doc_id and place.
 
     ``texts`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``place``, ``n_words``, ``first_doc_id``, ``first_place``. Where a
     run overlaps its first occurrence in the same text, only the words after that one are given, so that it stays.
 
-    Anchors, half as long as the runs, tell where runs can repeat at all; only there every run is hashed.
+    Anchors, half as long as the runs, tell where runs can repeat at all. All runs that hold an anchor lie in its context, the words
+    up to half a run before and after it. Where an earlier anchor has the same context, the whole of it repeats; only the first
+    anchor of each context is compared run by run with those of other contexts. So copies of a passage cost a row for each anchor.
     """
     size = (least + 1) // 2
+    reach = least - size
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,10 +103,19 @@ def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
                 hashes, _, first = word_hashes(data[bounds[at]:bounds[to]], bounds[at:to + 1] - bounds[at])
                 places, keys = anchors(hashes, size, least)
                 text = np.searchsorted(first, places, "right") - 1
-                whole = places + size <= first[text + 1]
-                places, keys, text = places[whole], keys[whole], text[whole]
-                yield pa.record_batch([batch.column(0).take(pa.array(text + at)), pa.array((places - first[text]).astype(
-                    np.int32)), pa.array(keys.view(np.int64))], ["doc_id", "place", "key"])
+                begin, end = np.maximum(places - reach, first[text]), np.minimum(places + size + reach, first[text + 1])
+                whole = (places + size <= first[text + 1]) & (end - begin >= least)
+                places, keys, text, begin, end = (x[whole] for x in (places, keys, text, begin, end))
+                # Between texts lie as many blanks as a context can reach beyond either end.
+                owner = np.searchsorted(first, np.arange(len(hashes)), "right") - 1
+                marks = []
+                for h in (hashes, mix(hashes ^ BASE)):
+                    padded = np.zeros(len(hashes) + reach * (to - at + 1), np.uint64)
+                    padded[np.arange(len(hashes)) + reach * (owner + 1)] = h
+                    marks.append(run_hashes(padded, size + 2 * reach)[places + reach * text].view(np.int64))
+                yield pa.record_batch([paragraph_ids(batch.column(0), text + at, (places - first[text]).astype(np.int32)), pa.array(keys.view(np.int64)),
+                                       *map(pa.array, marks), pa.array((places - begin).astype(np.int32)), pa.array((end - begin).astype(np.int32))],
+                                      ["id", "key", "mark1", "mark2", "before", "n_words"])
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,17 +134,27 @@ def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
                 yield pa.record_batch([paragraph_ids(batch.column(0), text + at, (runs - first[text]).astype(np.int32)),
                                        *map(pa.array, marks)], ["id", "mark1", "mark2"])
 
-    found = stored(texts.mapInArrow(anchor, "doc_id long, place int, key long"))
-    often = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    places = stored(found.join(often, "key").groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    def repeats(later: DataFrame) -> DataFrame:
+        """What lies after the first occurrence of ``n_words`` words from ``id`` on, which also stand at ``first``."""
+        shared = F.when(F.col("id.doc_id") == F.col("first.doc_id"), F.greatest(
+            F.lit(0), F.col("first.place") + F.col("n_words") - F.col("id.place"))).otherwise(0)
+        return later.where("id <> first").withColumn("shared", shared).selectExpr(
+            "id.doc_id", "id.place + shared as place", "n_words - shared as n_words", "first.doc_id as first_doc_id", "first.place + shared as first_place")
+
+    found = stored(texts.mapInArrow(anchor, f"{PLACE}, key long, mark1 long, mark2 long, before int, n_words int"))
+    contexts = stored(found.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.min("key").alias("key"), F.count("*").alias("n")))
+    again = found.join(contexts.where("n > 1").select("mark1", "mark2", "first"), ["mark1", "mark2"]).where("id <> first")
+    # Contexts that overlap their first occurrence in the same text are left to the comparison run by run.
+    close = (F.col("id.doc_id") == F.col("first.doc_id")) & (F.col("first.place") + F.col("n_words") > F.col("id.place"))
+    moved = [F.struct(F.col(f"{c}.doc_id").alias("doc_id"), (F.col(f"{c}.place") - F.col("before")).alias("place")).alias(c) for c in ("id", "first")]
+    copies = repeats(again.where(~close).select(*moved, "n_words"))
+
+    often = contexts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    compared = contexts.join(often, "key").select("first.*").union(again.where(close).select(F.explode(F.array("id", "first")).alias("id")).select("id.*"))
+    places = stored(compared.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
     runs = stored(texts.join(places, "doc_id").mapInArrow(hash_runs, f"{PLACE}, mark1 long, mark2 long"))
     firsts = runs.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = runs.join(firsts, ["mark1", "mark2"]).where("id <> first")
-    shared = F.when(F.col("id.doc_id") == F.col("first.doc_id"), F.greatest(
-        F.lit(0), F.col("first.place") + least - F.col("id.place"))).otherwise(0)
-    return later.withColumn("shared", shared).selectExpr(
-        "id.doc_id", "id.place + shared as place", f"{least} - shared as n_words", "first.doc_id as first_doc_id",
-        "first.place + shared as first_place")
+    return copies.union(repeats(runs.join(firsts, ["mark1", "mark2"]).withColumn("n_words", F.lit(least))))
 
 
 def paragraph_ids(doc_ids: pa.Array, text: np.ndarray, place: np.ndarray) -> pa.Array:
