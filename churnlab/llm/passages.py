@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from churnlab.llm.components import connected_components
 from churnlab.llm.hashing import (BASE, U, list_array, mix, outlines, shingles, slices, span_sums, text_buffer,
                                   word_hashes)
-from churnlab.llm.linking import linked, tune_bands
+from churnlab.llm.linking import linked, small_side, tune_bands
 from churnlab.llm.stored import stored
 from churnlab.sources.tables import read_table
 
@@ -141,7 +141,10 @@ def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
         return later.where("id <> first").withColumn("shared", shared).selectExpr(
             "id.doc_id", "id.place + shared as place", "n_words - shared as n_words", "first.doc_id as first_doc_id", "first.place + shared as first_place")
 
-    found = stored(texts.mapInArrow(anchor, f"{PLACE}, key long, mark1 long, mark2 long, before int, n_words int"))
+    # Most anchors stand alone. Finding them all a second time is cheaper than to write them down before that is known.
+    all_anchors = texts.mapInArrow(anchor, f"{PLACE}, key long, mark1 long, mark2 long, before int, n_words int")
+    several = stored(all_anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    found = stored(all_anchors.join(small_side(several), "key", "left_semi"))
     contexts = stored(found.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.min("key").alias("key"), F.count("*").alias("n")))
     again = found.join(contexts.where("n > 1").select("mark1", "mark2", "first"), ["mark1", "mark2"]).where("id <> first")
     # Contexts that overlap their first occurrence in the same text are left to the comparison run by run.
