@@ -121,25 +121,49 @@ def box_stats(long: DataFrame, by: list[str], coef: float = 1.5) -> DataFrame:
     return whiskers.join(beyond, by)
 
 
-def gaussian_kde(long: DataFrame, by: list[str], points: int = 512, cut: float = 3.0) -> DataFrame:
-    """Gaussian kernel density on an even grid from min - cut h to max + cut h, bandwidth
-    0.9 min(sd, IQR / 1.34) n^(-1/5). Each distinct value contributes to every grid point, summed map-side."""
-    ranks = value_ranks(long, by, "value")
+FINE_CELLS = 32_768  # cells of the grid that values are binned to; the error falls with their square
+REACH = 8.5  # bandwidths beyond which a value adds less than 1e-16 of its peak
+
+
+def gaussian_kde(long: DataFrame, by: list[str], points: int = 512, cut: float = 3.0, cells: int = FINE_CELLS) -> DataFrame:
+    """Gaussian kernel density on an even grid from min - cut h to max + cut h, bandwidth 0.9 min(sd, IQR / 1.34) n^(-1/5).
+
+    Groups with at most ``cells`` distinct values are summed value by value. In larger ones each value first gives its weight to the two
+    nearest of ``cells`` even places, in proportion to how near they are. Their number is fixed, so the cost no longer grows with the
+    values; the density is off by at most (range / cells / h)^2 / 8 of the highest possible one, 0.4 / h.
+    """
+    ranks = materialize(value_ranks(long, by, "value"))
     quart = interpolated_quantiles(ranks, by, {"q1": 0.25, "q3": 0.75})
-    moments = long.groupBy(*by).agg(F.stddev_samp("value").alias("sd"), F.min("value").alias("lo"),
-                                    F.max("value").alias("hi"))
-    params = quart.join(moments, by).withColumn(
+    mean = F.sum(F.col("value") * F.col("_n")) / F.sum("_n")
+    moments = ranks.groupBy(*by).agg(mean.alias("mean"), F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("distinct"))
+    spread = ranks.join(moments, by).groupBy(*by).agg(
+        F.sqrt(F.try_divide(F.sum(F.col("_n") * (F.col("value") - F.col("mean")) ** 2), F.sum("_n") - 1)).alias("sd"))
+    params = quart.join(moments, by).join(spread, by).withColumn(
         "h", F.lit(0.9) * F.least(F.col("sd"), (F.col("q3") - F.col("q1")) / F.lit(1.34)) * F.pow(F.col("n"), -0.2))
     params = params.withColumn("start", F.col("lo") - F.lit(cut) * F.col("h")).withColumn(
-        "step", (F.col("hi") - F.col("lo") + F.lit(2 * cut) * F.col("h")) / F.lit(points - 1))
-    staged = ranks.join(params.select(*by, "n", "h", "start", "step"), by)
-    staged = staged.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    x = F.col("start") + F.col("_g") * F.col("step")
-    u = (x - F.col("value")) / F.col("h")
-    contrib = F.col("_n") * F.exp(F.lit(-0.5) * u * u) / F.lit(math.sqrt(2 * math.pi))
-    return (staged.groupBy(*by, "_g").agg(F.first(x).alias("x"),
-                                           (F.sum(contrib) / (F.first("n") * F.first("h"))).alias("density"))
-            .drop("_g"))
+        "step", (F.col("hi") - F.col("lo") + F.lit(2 * cut) * F.col("h")) / F.lit(points - 1)).withColumn(
+        "cell", F.when(F.col("distinct") > cells, (F.col("hi") - F.col("lo")) / (cells - 1)))
+    params = materialize(params.select(*by, "n", "h", "lo", "start", "step", "cell"))
+    # Weights: one entry for a value of a small group, two neighbouring places for one of a large group.
+    place = (F.col("value") - F.col("lo")) / F.col("cell")
+    low = F.floor(place)
+
+    def at(i: Column, weight: Column) -> Column:
+        return F.struct((F.col("lo") + i * F.col("cell")).alias("v"), (weight * F.col("_n")).alias("w"))
+
+    entries = F.when(F.col("cell").isNull(), F.array(F.struct(F.col("value").alias("v"), F.col("_n").cast("double").alias("w")))).otherwise(
+        F.array(at(low, 1 - (place - low)), at(low + 1, place - low)))
+    weights = ranks.join(params, by).select(*by, F.explode(entries).alias("_e")).groupBy(*by, "_e.v").agg(F.sum("_e.w").alias("w"))
+    staged = weights.join(params, by)
+    # A value reaches only the grid points within a few bandwidths.
+    near = [F.round((F.col("v") + F.lit(side * REACH) * F.col("h") - F.col("start")) / F.col("step")).cast("int") for side in (-1, 1)]
+    staged = staged.withColumn("_g", F.explode(F.sequence(F.greatest(F.lit(0), near[0]), F.least(F.lit(points - 1), near[1]))))
+    u = (F.col("start") + F.col("_g") * F.col("step") - F.col("v")) / F.col("h")
+    sums = staged.groupBy(*by, "_g").agg(F.sum(F.col("w") * F.exp(F.lit(-0.5) * u * u)).alias("_s"))
+    grid = params.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return grid.join(sums, [*by, "_g"], "left").select(
+        *by, (F.col("start") + F.col("_g") * F.col("step")).alias("x"),
+        (F.coalesce("_s", F.lit(0.0)) / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
 def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -167,29 +167,46 @@ def grow_isolation_tree(sample: np.ndarray, rng: np.random.Generator, limit: int
     return tuple(np.array(a) for a in (feat, thr, left, right, size, depth))
 
 
+def isolation_samples(df: DataFrame, columns: list[str], key: list[str], trees: int, size: int, seed: int) -> pd.DataFrame:
+    """For each tree (``_tree``) the ``size`` rows whose hashes for that tree are smallest, or all rows if there are fewer.
+
+    One pass: every task keeps the smallest hashes it has met for each tree and drops the rest, and so does the merge of what the
+    tasks kept. A row costs one 64-bit hash, from which those of the trees follow by a multiplication each.
+    """
+    factors = np.random.default_rng(seed).integers(0, 2**63, trees, np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, rows = np.empty((trees, 0), np.uint64), np.empty((trees, 0, len(columns)))
+        for pdf in batches:
+            base = pdf["_hash"].to_numpy(np.int64).view(np.uint64)
+            drawn = base[None, :] * factors[:, None]
+            drawn ^= drawn >> np.uint64(32)
+            x = pdf[columns].to_numpy(dtype=float)
+            hashes = np.concatenate([hashes, drawn * np.uint64(0x9E3779B97F4A7C15)], axis=1)
+            rows = np.concatenate([rows, np.broadcast_to(x, (trees, *x.shape))], axis=1)
+            kept = np.argsort(hashes, axis=1, kind="stable")[:, :size]
+            hashes, rows = np.take_along_axis(hashes, kept, 1), np.take_along_axis(rows, kept[..., None], 1)
+        if hashes.shape[1]:
+            flat = pd.DataFrame(rows.reshape(-1, len(columns)), columns=columns)
+            flat.insert(0, "_tree", np.repeat(np.arange(trees), hashes.shape[1]))
+            yield flat.assign(_draw=(hashes.reshape(-1) >> np.uint64(1)).astype(np.int64))
+
+    values = ", ".join(f"{c} double" for c in columns)
+    hashed = df.select(F.xxhash64(F.lit(seed), *key).alias("_hash"), *[F.col(c).cast("double").alias(c) for c in columns])
+    drawn = hashed.mapInPandas(smallest, f"_tree long, {values}, _draw long")
+    # Spark limits each tree's rows before the shuffle as well.
+    order = Window.partitionBy("_tree").orderBy("_draw", *columns)
+    return drawn.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= size).select("_tree", *columns).toPandas()
+
+
 def isolation_forest(df: DataFrame, columns: list[str], key: list[str], trees: int = 100, sample_size: int = 256,
                      seed: int = 7) -> DataFrame:
     """Isolation-forest anomaly score 2^(-E[h(x)] / c(sample_size)) for every row (higher is more isolated).
 
-    Each tree's sample is the ``sample_size`` rows with the smallest seeded hash for that tree (a per-tree top-k
-    that Spark limits before the shuffle); trees are grown on the driver from these bounded samples and applied
-    to all rows inside tasks with vectorised NumPy.
+    Trees are grown on the driver from bounded samples (``isolation_samples``) and applied to all rows inside tasks with
+    vectorised NumPy.
     """
-    def rank(tree: Column) -> Column:
-        return F.md5(F.concat_ws("|", F.lit(str(seed)), tree.cast("string"), *[F.col(k).cast("string") for k in key]))
-
-    # Only rows with a low hash are copied for a tree: about twice as many as it needs, more if those fall short.
-    share = 2 * sample_size / max(1, df.count())
-    while True:
-        bound = f"{int(share * 16**12):012x}" if share < 1 else "g"  # "g" lies above every hexadecimal number
-        chosen = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: rank(tree) < bound)
-        tagged = df.select(*key, *columns, F.explode(chosen).alias("_tree"))
-        w = Window.partitionBy("_tree").orderBy(rank(F.col("_tree")))
-        samples = tagged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= sample_size) \
-            .select("_tree", *columns).toPandas()
-        if share >= 1 or len(samples) == trees * sample_size:
-            break
-        share *= 2
+    samples = isolation_samples(df, columns, key, trees, sample_size, seed)
     rng = np.random.default_rng(seed)
     limit = math.ceil(math.log2(max(2, sample_size)))
     forest = []

@@ -21,7 +21,7 @@ from churnlab.operators import models as MD
 from churnlab.operators.ranking import hash_order, rank_by_hash
 from churnlab.plans.preparation import random_split, stratified_folds
 from churnlab.plans.trials import METRICS, PARAMS, best_complete_trial, mean_fold_metrics, median_band
-from churnlab.session import job_folder, materialize
+from churnlab.session import job_folder, log_folder, materialize
 from churnlab.sources.csv import write_csv
 from churnlab.sources.snapshot import CHURN_LATER, KEY, LABEL, load_current, month, with_target
 from churnlab.sources.tables import read_table, table_path
@@ -361,7 +361,7 @@ def champion_refit(spark: SparkSession, data_dir: str, threshold: float = REFIT_
         name = f"{c['study']}_trial-{c['trial_id']}_gain_{c['gain']:.2f}".replace("/", "-")
         unapplied = {k: c["params"][k] for k in ("lambda_l1", "lambda_l2", "min_gain_to_split")
                      if c["params"][k] is not None}
-        _write_json(spark, os.path.join(root, "run_log"), {
+        _write_json(spark, os.path.join(output or log_folder(spark, "champion_refit", data_dir), "run_log"), {
             "run_name": name, "study": c["study"], "trial_id": c["trial_id"], "rounds": c["best_iteration"],
             "params": p, "not_applied": unapplied, "threshold": threshold,
             "train_positives": train_pos, "test_positives": test_pos})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.operators.metrics import CONTACT_THRESHOLD, predict
-from churnlab.session import job_folder
+from churnlab.session import job_folder, log_folder, materialize
 from churnlab.sources.csv import write_csv
 from churnlab.sources.scores import RUN_KEY, best_scores
 from churnlab.sources.snapshot import nan_sql
@@ -96,7 +96,7 @@ def run_name_expr(created, model, positives):
 
 def run_log_sink(spark: SparkSession, data_dir: str, threshold: float = CONTACT_THRESHOLD,
                  output: str | None = None) -> DataFrame:
-    """Write each run's decisions partitioned by run and append one record per run to the run log."""
+    """Write each run's decisions partitioned by run and append one record per run to the run log of this data folder; return these records."""
     scores = _scores(spark, data_dir).distinct()
     best = best_scores(scores, keep_placeholder=True).withColumn("pred", predict(F.col("score"), threshold))
     runs = scores.groupBy("run_id").agg(F.min("scored_at").alias("created"), F.min("model").alias("model"))
@@ -108,8 +108,9 @@ def run_log_sink(spark: SparkSession, data_dir: str, threshold: float = CONTACT_
                      "created", "model", "positives")
     root = output or job_folder(spark, "run_log_sink")
     best.write.mode("overwrite").partitionBy("run_id").parquet(os.path.join(root, "predictions"))
-    log.write.mode("append").parquet(os.path.join(root, "run_log"))
-    return spark.read.parquet(os.path.join(root, "run_log"))
+    log = materialize(log)
+    log.write.mode("append").parquet(os.path.join(output or log_folder(spark, "run_log_sink", data_dir), "run_log"))
+    return log
 
 
 # Reference SQL (DuckDB dialect).

@@ -20,8 +20,14 @@ SOURCE_GLOB = "monthly_snapshot*.parquet"
 
 
 def fingerprint(df: DataFrame) -> F.Column:
-    """SHA-256 of the whole row as JSON: equal for exact repeats, different for any changed value."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """SHA-256 of the whole row: equal for exact repeats, different for any changed value.
+
+    Timestamps count in microseconds, which their JSON text would cut to milliseconds; NULL and empty text differ.
+    """
+    def exact(c: str) -> F.Column:
+        return F.unix_micros(c).alias(c) if df.schema[c].dataType.typeName() == "timestamp" else F.col(c)
+
+    return F.sha2(F.to_json(F.struct(*[exact(c) for c in df.columns])), 256)
 
 
 def merged_state(stream: DataFrame) -> DataFrame:
