@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ BASE = {
 }
 
 # Label, names in running text (patterns over lower-case words), SPDX identifier without version, known versions.
-# ``{v}`` in a name stands for an optional version.
+# A name that contains another one's stands before it.
 LICENSES = [
     ("gpl", "gnu general public license|gnu gpl|gpl", "gpl", "1.0 2.0 3.0"),
     ("lgpl", "gnu (?:lesser|library) general public license|gnu lgpl|lgpl", "lgpl", "2.0 2.1 3.0"),
@@ -29,9 +32,9 @@ LICENSES = [
     ("gfdl", "gnu free documentation license|gfdl", "gfdl", "1.1 1.2 1.3"),
     ("apache", "apache (?:software )?licen[sc]e", "apache", "1.0 1.1 2.0"),
     ("mit", "mit(?: x11| expat)? licen[sc]e|expat license", "mit", ""),
-    ("bsd", "bsd(?: style)? licen[sc]e|(?:[234] clause|new|modified|simplified) bsd(?: licen[sc]e)?", "bsd", ""),
     ("bsd-2-clause", "(?:2|two) clause bsd(?: licen[sc]e)?|bsd 2 clause(?: licen[sc]e)?", "bsd 2 clause", ""),
     ("bsd-3-clause", "(?:3|three) clause bsd(?: licen[sc]e)?|bsd 3 clause(?: licen[sc]e)?", "bsd 3 clause", ""),
+    ("bsd", "bsd(?: style)? licen[sc]e|(?:[234] clause|new|modified|simplified) bsd(?: licen[sc]e)?", "bsd", ""),
     ("mpl", "mozilla public licen[sc]e", "mpl", "1.0 1.1 2.0"),
     ("epl", "eclipse public licen[sc]e", "epl", "1.0 2.0"),
     ("cddl", "common development and distribution licen[sc]e", "cddl", "1.0 1.1"),
@@ -51,14 +54,14 @@ LICENSES = [
     ("wtfpl", "do what the fuck you want to public licen[sc]e", "wtfpl", ""),
     ("unlicense", "the unlicense", "unlicense", ""),
     ("cc0", "cc0|creative commons zero", "cc0", "1.0"),
-    ("cc-by", "cc by|creative commons attribution", "cc by", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-sa", "cc by sa|creative commons attribution share ?alike", "cc by sa", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nd", "cc by nd|creative commons attribution no ?deriv(?:ative)?s", "cc by nd", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc", "cc by nc|creative commons attribution non ?commercial", "cc by nc", "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nc-sa", "cc by nc sa|creative commons attribution non ?commercial share ?alike", "cc by nc sa",
      "1.0 2.0 2.5 3.0 4.0"),
     ("cc-by-nc-nd", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s", "cc by nc nd",
      "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc", "cc by nc|creative commons attribution non ?commercial", "cc by nc", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-sa", "cc by sa|creative commons attribution share ?alike", "cc by sa", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nd", "cc by nd|creative commons attribution no ?deriv(?:ative)?s", "cc by nd", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by", "cc by|creative commons attribution", "cc by", "1.0 2.0 2.5 3.0 4.0"),
     ("proprietary", "all rights reserved", "licenseref proprietary", ""),
     ("public-domain", "(?:in|into|to) the public domain", "licenseref public domain", ""),
 ]
@@ -74,13 +77,111 @@ KEYWORDS = {
     "proprietary": "rights reserved|proprietary", "public-domain": "public domain",
 }
 
+# Licences whose short name with a number usually means something else, such as a version of the program.
+NO_SHORT_NAME = {"php", "psf"}
+
+# Telling sentences of licence texts and of the notices that grant them, by a phrase which each of them contains.
+SENTENCES = {
+    "hereby granted": [
+        ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+        ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+        ("ofl-1.1", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+        ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+        ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+        ("isc", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
+        ("hpnd", "permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee"),
+        ("ntp", "permission to use copy modify and distribute this software and its documentation for any purpose with or without fee is hereby granted"),
+    ],
+    "redistribution and use": [
+        ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+        ("bsd", "redistribution and use in source and binary forms are permitted provided that"),
+    ],
+    "endorse or promote": [
+        ("bsd-3-clause", "neither the names? of (?:[^ ]+ ){1,20}?may be used to endorse or promote products derived from this software"),
+        ("bsd-3-clause", "the names? of (?:[^ ]+ ){1,20}?may not be used to endorse or promote products derived from this software"),
+        ("apache-1.1", "must not be used to endorse or promote products derived from this software without prior written permission"),
+    ],
+    "advertising materials": [
+        ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ],
+    "free software foundation": [
+        ("gpl-1.0", "under the terms of the gnu general public license as published by the free software foundation either version 1"),
+        ("gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation either version 2"),
+        ("gpl-3.0", "under the terms of the gnu general public license as published by the free software foundation either version 3"),
+        ("gpl-2.0", "under the terms of the gnu general public license version 2 (?:only )?as published by the free software foundation"),
+        ("gpl-3.0", "under the terms of the gnu general public license version 3 (?:only )?as published by the free software foundation"),
+        ("lgpl-2.0", "under the terms of the gnu library general public license as published by the free software foundation either version 2"),
+        ("lgpl-2.1", "under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1"),
+        ("lgpl-3.0", "under the terms of the gnu lesser general public license as published by the free software foundation either version 3"),
+        ("agpl-3.0", "under the terms of the gnu affero general public license as published by the free software foundation either version 3"),
+        ("gfdl-1.1", "under the terms of the gnu free documentation license version 1 1 or any later version published by the free software foundation"),
+        ("gfdl-1.2", "under the terms of the gnu free documentation license version 1 2 or any later version published by the free software foundation"),
+        ("gfdl-1.3", "under the terms of the gnu free documentation license version 1 3 or any later version published by the free software foundation"),
+    ],
+    "copyleft license": [
+        ("agpl-3.0", "is a free copyleft license for software and other kinds of works specifically designed to ensure cooperation with the community"),
+        ("gpl-3.0", "is a free copyleft license for software and other kinds of works"),
+    ],
+    "freedom to share": [
+        ("gpl", "the licenses for most software (?:and other practical works )?are designed to take away your freedom to share and change"),
+    ],
+    "except in compliance": [
+        ("apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+        ("epl-1.0", "subject to the eclipse public license version 1 0 the license you may not use this file except in compliance"),
+        ("mpl-1.1", "subject to the mozilla public license version 1 1 the license you may not use this file except in compliance with the license"),
+        ("mpl-1.0", "subject to the mozilla public license version 1 0 the license you may not use this file except in compliance with the license"),
+        ("eupl", "you may not use this work except in compliance with the licence"),
+        ("cddl", "subject to the terms of the common development and distribution license the license you may not use this file except in compliance"),
+    ],
+    "source code form": [
+        ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+        ("mpl-2.0", "this source code form is incompatible with secondary licenses as defined by the mozilla public license v 2 0"),
+    ],
+    "accompanying materials": [
+        ("epl-2.0", "this program and the accompanying materials are made available under the terms of the eclipse public license (?:v |version )?2 0"),
+        ("epl-1.0", "this program and the accompanying materials are made available under the terms of the eclipse public license v1 0"),
+        ("epl", "the accompanying materials are made available under the terms of the eclipse public license"),
+        ("cpl-1.0", "the accompanying materials are made available under the terms of the common public license v1 0"),
+    ],
+    "origin of this software": [
+        ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ],
+    "unencumbered software": [
+        ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ],
+    "what the fuck": [
+        ("wtfpl", "you just do what the fuck you want to"),
+    ],
+    "copyright and related": [
+        ("cc0-1.0", "waived all copyright and related or neighboring rights"),
+        ("cc0-1.0", "to the extent possible under law (?:[^ ]+ ){1,20}?has waived all copyright and related and neighboring rights"),
+    ],
+    "font name": [
+        ("ofl-1.1", "no modified version of the font software may use the reserved font name"),
+    ],
+    "beer in return": [
+        ("beerware", "if we meet some day and you think this stuff is worth it you can buy me a beer in return"),
+    ],
+    "copying and distribution of this file": [
+        ("fsfap", "copying and distribution of this file with or without modification are permitted in any medium without royalty"),
+    ],
+    "express permission": [
+        ("proprietary", "(?:unauthorized copying|no part of this (?:work|file|publication) may be (?:copied|reproduced)) (?:[^ ]+ ){0,20}?without the express permission"),
+    ],
+    "strictly prohibited": [
+        ("proprietary", "unauthorized (?:copying|use|distribution|reproduction) (?:[^ ]+ ){0,12}?is strictly prohibited"),
+    ],
+}
+
 # Forms of a mention from most to least telling: name, pattern around the name {n}, identifier {i} and version {v},
 # and score. Where two mentions overlap, the earlier form's wins if it contains the other.
 FORMS = [
     ("identifier", r"spdx licen[sc]e identifier {i}(?: {v})?(?: only| or later)?", 1.0),
+    ("sentence", "", 0.95),
     ("grant", r"(?:licensed|released|distributed|available|published|redistribute it) (?:\w+ ){{0,4}}?"
               r"(?:under|according to) (?:the )?(?:terms of )?(?:the )?(?:{n})(?: (?:version |v ?)?{v})?", 0.95),
     ("versioned name", r"(?:{n})(?: licen[sc]e)? ?(?:version |v ?)?{v}", 0.9),
+    ("short name", r"{i}(?: licen[sc]e)? (?:version |v ?)?{v}", 0.8),
     ("name", r"(?:{n})", 0.7),
 ]
 
@@ -111,10 +212,14 @@ def rules() -> list[Rule]:
     """All rules in order of priority: the forms in turn, each for every licence and version, then for any version."""
     out = []
     for form, around, score in FORMS:
+        if form == "sentence":
+            out += [Rule(label, form, score, (b" " + phrase.encode(),), whole_words(sentence))
+                    for phrase, sentences in SENTENCES.items() for label, sentence in sentences]
+            continue
         for label, names, spdx, versions in LICENSES:
             keywords = tuple(b" " + k.encode() for k in KEYWORDS.get(label, KEYWORDS.get(label[:5], label.split("-")[0])).split("|"))
             for version in [*versions.split(), ""]:
-                if form == "versioned name" and not version:
+                if form in ("versioned name", "short name") and not version or form == "short name" and label in NO_SHORT_NAME:
                     continue
                 if form == "name" and version:
                     continue
@@ -139,6 +244,13 @@ def normalise(text: bytes) -> bytes:
     return text.strip()
 
 
+def word_numbers(words: bytes, places: list[int]) -> list[int]:
+    """How many words stand before each of the places (byte offsets) in normalised words."""
+    if not places:
+        return []
+    return np.searchsorted(np.flatnonzero(np.frombuffer(words, np.uint8) == ord(" ")), places).tolist()
+
+
 def mentions(words: bytes) -> list[Mention]:
     """Licence mentions in normalised words, in order of place.
 
@@ -147,21 +259,30 @@ def mentions(words: bytes) -> list[Mention]:
     """
     padded = b" " + words + b" "
     present = {k for k in ALL_KEYWORDS if k in padded}
-    accepted: list[tuple[int, int, Rule]] = []
-    for rule in RULES if present else []:
+    accepted: list[tuple[int, int, int]] = []  # start, end, rule
+    starts: list[int] = []
+    reach: list[int] = []  # the furthest end of the accepted mentions up to this one
+    for number, rule in enumerate(RULES) if present else []:
         if present.isdisjoint(rule.keywords):
             continue
+        new = []
         for m in rule.pattern.finditer(words):
-            if not any(a <= m.start() and m.end() <= b for a, b, _ in accepted):
-                accepted.append((m.start(), m.end(), rule))
-    return [Mention(r.label, r.form, r.score, words.count(b" ", 0, a), words.count(b" ", a, b) + 1)
-            for a, b, r in sorted(accepted, key=lambda x: x[:2])]
+            before = bisect_right(starts, m.start())
+            if not before or reach[before - 1] < m.end():
+                new.append((m.start(), m.end(), number))
+        if new:
+            accepted = sorted(accepted + new)
+            starts, reach = [a for a, _, _ in accepted], list(accumulate((b for _, b, _ in accepted), max))
+    first = word_numbers(words, starts)
+    last = word_numbers(words, [b for _, b, _ in accepted])
+    return [Mention(RULES[r].label, RULES[r].form, RULES[r].score, i, j - i + 1)
+            for (_, _, r), i, j in zip(accepted, first, last, strict=True)]
 
 
 def base_places(words: bytes) -> list[tuple[int, str]]:
     """First word and label of every place of a base phrase."""
-    return sorted((words.count(b" ", 0, m.start()), label) for label, phrase, pattern in BASE_RULES if phrase in words
-                  for m in pattern.finditer(words))
+    found = [(m.start(), label) for label, phrase, pattern in BASE_RULES if phrase in words for m in pattern.finditer(words)]
+    return sorted(zip(word_numbers(words, [at for at, _ in found]), [label for _, label in found], strict=True))
 
 
 SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "

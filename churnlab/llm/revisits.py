@@ -34,6 +34,19 @@ def lower_names(headers: Column) -> Column:
         names, i + 2, F.greatest(F.size(names) - i - 1, F.lit(0))), e["key"])))
 
 
+def one_of_each(responses: DataFrame) -> DataFrame:
+    """``responses`` without those that repeat the address, moment and record_id of another; only repeated ones are grouped."""
+    same = ["record_id", "key", "at"]
+    repeated = stored(responses.groupBy(*same).count().where("count > 1").select(*[F.col(c).alias(f"{c}_again") for c in same]))
+    if repeated.isEmpty():
+        return responses
+    again = F.col("record_id").eqNullSafe(F.col("record_id_again")) & (F.col("key") == F.col("key_again")) & (F.col("at") == F.col("at_again"))
+    content = F.struct("headers", "payload")
+    picked = responses.join(repeated, again, "left_semi").groupBy(*same).agg(
+        F.max_by(content, F.struct("payload", F.array_sort(F.map_entries("headers")))).alias("content"))
+    return responses.join(repeated, again, "left_anti").union(picked.select(*same, "content.headers", "content.payload"))
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """One row per revisit of ``captures``: ``record_id``, ``url``, ``captured_at``, ``source_id``, ``resolution``, ``headers``
     and ``payload``.
@@ -44,7 +57,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     record_id. ``resolution`` is ``resolved`` if the validators agree: the entity tag (weak comparison) where the revisit
     names one, else the date of the last change. Then the payload is the response's, and so are the headers, updated by
     those that a revisit may change. Otherwise it is ``changed``, ``no validator`` or, without an earlier response or
-    without URL or time, ``no response``; such revisits keep their own headers and have no payload.
+    without URL or time, ``no response``; such revisits keep their own headers and have no payload. A revisit that is listed
+    repeatedly gives as many rows. Of responses that repeat address, moment and record_id, one counts, always the same.
 
     Captures of one URL are cut into slices of time, and each slice only learns the latest response of the slices
     before, so a page captured very often is spread over many tasks. Payloads are joined after the search.
@@ -60,19 +74,22 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     carried = slices.withColumn("carried", F.max("latest").over(before)).where("carried is not null").select(
         "key", "slice", "carried")
     within = known.withColumn("found", F.max(response).over(earlier)).where("not full")
+    source = F.coalesce("found", "carried")
     found = within.join(carried, ["key", "slice"], "left").select(
-        F.col("record_id").alias("revisit_id"), F.coalesce("found", "carried")["record_id"].alias("source_id"))
-    found = stored(found.where("source_id is not null"))
-    sources = captures.where("status = 200").select(
-        F.col("record_id").alias("source_id"), lower_names(F.col("headers")).alias("old"), F.col("payload").alias("body"))
-    revisits = captures.where("status = 304").select(
-        "record_id", "url", "captured_at", lower_names(F.col("headers")).alias("new"))
-    joined = revisits.join(found, F.col("record_id") == F.col("revisit_id"), "left").join(sources, "source_id", "left")
+        F.col("key").alias("revisit_key"), F.col("at").alias("revisit_at"), source["record_id"].alias("source_id"), source["at"].alias("source_at"))
+    found = stored(found.where("source_at is not null").dropDuplicates(["revisit_key", "revisit_at"]))
+    placed = [canonical_url(F.col("url")).alias("key"), F.unix_micros("captured_at").alias("at")]
+    sources = one_of_each(captures.where("status = 200").select("record_id", *placed, "headers", "payload").where("key is not null and at is not null"))
+    sources = sources.select(F.col("record_id").alias("full_id"), F.col("key").alias("full_key"), F.col("at").alias("full_at"),
+                             lower_names(F.col("headers")).alias("old"), F.col("payload").alias("body"))
+    revisits = captures.where("status = 304").select("record_id", "url", "captured_at", *placed, lower_names(F.col("headers")).alias("new"))
+    joined = revisits.join(found, (F.col("key") == F.col("revisit_key")) & (F.col("at") == F.col("revisit_at")), "left").join(
+        sources, F.col("source_id").eqNullSafe(F.col("full_id")) & (F.col("revisit_key") == F.col("full_key")) & (F.col("source_at") == F.col("full_at")), "left")
     tag = [F.regexp_replace(F.col(c)["etag"], "^W/", "") for c in ("new", "old")]
     changed = [F.col(c)["last-modified"] for c in ("new", "old")]
     agree = F.when(tag[0].isNotNull(), F.coalesce(tag[0] == tag[1], F.lit(False))).when(
         changed[0].isNotNull(), F.coalesce(changed[0] == changed[1], F.lit(False)))
-    resolution = F.when(F.col("source_id").isNull(), "no response").when(agree.isNull(), "no validator").when(
+    resolution = F.when(F.col("source_at").isNull(), "no response").when(agree.isNull(), "no validator").when(
         agree, "resolved").otherwise("changed")
     updates = F.map_filter("new", lambda k, v: k.isin(UPDATES))
     kept = F.map_filter("old", lambda k, v: ~F.array_contains(F.map_keys(updates), k))

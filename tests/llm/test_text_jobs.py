@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlab.llm.language import detect_languages, learn_profiles
-from churnlab.llm.licenses import mentions, normalise, scan_licenses
+from churnlab.llm.licenses import BASE_RULES, RULES, SENTENCES, base_places, mentions, normalise, scan_licenses
 from churnlab.llm.mixing import mix, targets
 from churnlab.llm.pieces import Encoder, best_and_loss, encode_documents, load_vocabulary, nbest
 from churnlab.llm.revisits import canonical_url, resolve_revisits
@@ -81,6 +81,31 @@ def test_licences():
     assert found("CC-BY-SA 4.0 and the MIT License") == ["cc-by-sa-4.0", "mit"]
     assert found("SPDX-License-Identifier: Apache-2.0") == ["apache-2.0"]
     assert found("Mit der Lizenz, gplx, summit license") == []
+    assert found("3-clause BSD license, MPL 2.0, Apache-2.0") == ["bsd-3-clause", "mpl-2.0", "apache-2.0"]
+    assert found("Licensed under CC BY-SA 4.0") == ["cc-by-sa-4.0"]
+    assert found("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                 "associated documentation files (the \"Software\"), to deal") == ["mit"]
+    assert found("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.") == ["mpl-2.0"]
+
+
+def test_sentences_hold_their_phrases():
+    for phrase, sentences in SENTENCES.items():
+        assert all(f" {phrase}" in f" {s}" for _, s in sentences), phrase
+
+
+def test_mentions_match_a_plain_search():
+    rng = random.Random(4)
+    parts = "the mit license|gnu gpl v3|cc by sa 4 0|cc by|apache license|version 2 0|licensed under|bsd|3 clause|foo|gpl".split("|")
+    for _ in range(40):
+        words = " ".join(rng.choices(parts, k=30)).encode()
+        accepted = []
+        for rule in RULES:
+            places = [m.span() for m in rule.pattern.finditer(words) if any(k in b" " + words for k in rule.keywords)]
+            accepted += [(a, b, rule) for a, b in places if not any(x <= a and b <= y for x, y, _ in accepted)]
+        want = [(r.label, words.count(b" ", 0, a), words.count(b" ", a, b) + 1) for a, b, r in sorted(accepted, key=lambda x: x[:2])]
+        assert [(m.label, m.first_word, m.n_words) for m in mentions(words)] == want
+        base = [(words[:m.start()].count(b" "), label) for label, _, pattern in BASE_RULES for m in pattern.finditer(words)]
+        assert base_places(words) == sorted(base)
 
 
 def test_licence_rows(spark, odd_docs, no_docs):
@@ -164,3 +189,24 @@ def test_revisits(spark):
         "i": "no response"}
     assert got["c"].payload == "old" and got["c"].headers == {"etag": "W/1", "date": "d3", "content-type": "t"}
     assert resolve_revisits(captures.where("false")).count() == 0
+
+
+def test_revisits_of_a_busy_address_match_a_plain_search(spark):
+    """Made-up captures: many of one address, with equal moments, repeated rows and repeated record ids."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        url = rng.choice(["http://busy.org/", "http://busy.org/", f"http://x.org/{i % 9}"])
+        status = rng.choice([200, 304])
+        rows.append((f"r{rng.randint(0, 400)}", url, rng.randint(0, 400) * 500, status, {"etag": str(i % 3)}, f"text {i}" if status == 200 else None))
+    rows += rng.choices(rows, k=100)
+    captures = spark.createDataFrame(rows, "record_id string, url string, t long, status int, headers map<string,string>, payload string")
+    got = resolve_revisits(captures.withColumn("captured_at", F.timestamp_seconds("t"))).collect()
+    want = []
+    for record, url, t, status, headers, _ in rows:
+        if status == 304:
+            before = [(r[2], r[0], r[5], r[4]["etag"]) for r in rows if r[3] == 200 and r[1] == url and r[2] < t]
+            best = max(before) if before else None
+            same = best and best[3] == headers["etag"]
+            want.append((record, best and best[1], "no response" if not best else "resolved" if same else "changed", best[2] if same else None))
+    assert sorted(map(str, want)) == sorted(str((r.record_id, r.source_id, r.resolution, r.payload)) for r in got)
