@@ -22,8 +22,10 @@ COMMON = ("the of and to in is that for with was on be by this are as "
 CHAIN = 2           # content words in a signature
 STRETCH = 8         # so many content words without a common one start a signature by themselves
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"  # letters of scripts without word spaces
-LEAST_LIKENESS = 0.05
-BUCKET_ROWS = 2000  # documents that one window sorts
+BUCKET_ROWS = 2000  # documents that one window sorts, until there are as many ranges as allowed
+RANGE_SIDE = 32     # at most this many squared ranges of documents
+GROUPS = 1 << 18    # groups of signatures whose frequency is told apart
+RARE = 4096         # a group in fewer than one in so many documents counts as rare
 
 
 def spot_signatures(text: Column) -> Column:
@@ -60,10 +62,9 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), lambda v: use(v)), 1)
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two signature sets; 0 without a comparison if their sizes keep it below ``least``."""
-    small, large, common = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b)), F.size(F.array_intersect(a, b))
-    return F.when(small < least * large, 0.0).otherwise(common / (small + large - common))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two signature sets."""
+    return once(F.size(F.array_intersect(a, b)), lambda common: common / (F.size(a) + F.size(b) - common))
 
 
 def outline_of(signatures: Column) -> Column:
@@ -77,18 +78,38 @@ def outline_of(signatures: Column) -> Column:
     return F.struct(F.size(signatures).alias("n"), F.array(*bits).alias("bits"))
 
 
+def frequency_levels(sets: DataFrame) -> Column:
+    """One byte for each of ``GROUPS`` groups of signatures: 0 for rare ones, and one more each time the frequency doubles.
+
+    The table has a fixed size. Only groups that are not rare come to the driver.
+    """
+    group = F.pmod(F.xxhash64("s"), F.lit(GROUPS))
+    counts = sets.select(F.explode("signatures").alias("s")).groupBy(group.alias("group")).count()
+    levels = bytearray(GROUPS)
+    for row in counts.where(F.col("count") * RARE >= 2 * sets.count()).withColumn("level", F.floor(F.log2(F.col("count")))).collect():
+        levels[row["group"]] = row["level"]
+    return F.lit(bytes(levels))
+
+
 def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
     """For documents (``doc_id``, ``signatures``) with a near copy: ``id`` and ``root``, the smallest doc_id reachable
     by links; the roots themselves are not listed.
 
     Sets are partitioned by length so that only those which can reach the similarity meet, and meet there through one
-    of their first signatures in hash order: two sets alike by ``percent`` hundredths must share one of these.
+    of their first signatures, rare ones first: two sets alike by ``percent`` hundredths must share one of these, whatever the
+    order. So signatures that very many documents have, as stock phrases do, bring hardly any of them together.
     """
     threshold, size = percent / 100, F.size("signatures")
     part = F.floor(F.log(size.cast("double")) / -math.log(threshold) + 1e-9)
-    order = F.sort_array(F.transform("signatures", lambda s: F.struct(F.xxhash64(s).alias("h"), s.alias("s"))))
-    leading = F.slice(order, F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
     sets = signed.where("doc_id is not null")
+    levels = frequency_levels(sets)
+
+    def place(s: Column) -> Column:
+        level = F.substring(levels, F.pmod(F.xxhash64(s), F.lit(GROUPS)).cast("int") + 1, F.lit(1))
+        return F.named_struct(F.lit("level"), level, F.lit("h"), F.xxhash64(s), F.lit("s"), s)
+
+    order = F.sort_array(F.transform("signatures", place))
+    leading = F.slice(order, F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
     copies = sets.groupBy("signatures").agg(F.min("doc_id").alias("a"))
     same = stored(sets.join(copies, "signatures").select("a", F.col("doc_id").alias("b")).where("a <> b"))
     one = sets.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
@@ -106,11 +127,12 @@ def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
 def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the row with the next smaller doc_id; after the last row comes the first.
 
-    Rows are cut into ranges of doc_id of about ``BUCKET_ROWS``; the highest row of each range also stands at the end
-    of the range above. Only the range limits and these ids, one per range, come to the driver. NULL ids come last.
+    Rows are cut into ranges of doc_id of about ``BUCKET_ROWS``, or longer ones if those were more than ``RANGE_SIDE`` squared;
+    the highest row of each range also stands at the end of the range above. Only the range limits and these ids, one per
+    range, come to the driver. NULL ids come last.
     """
     ids = rows.select("doc_id")
-    side = math.ceil(math.sqrt(ids.count() / BUCKET_ROWS)) or 1
+    side = min(math.ceil(math.sqrt(ids.count() / BUCKET_ROWS)) or 1, RANGE_SIDE)
     limits = ids.agg(F.percentile_approx("doc_id", [i / side**2 for i in range(1, side**2)] or [0.5], 100 * side**2)).first()[0]
     limits = limits or [0]
     # Two short searches instead of one long: first the group of limits, then the limit within it.
@@ -142,17 +164,27 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         "signatures", spot_signatures(F.col("text")))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents, and how far they survive an edit that replaces the last third of the text by the
-    start of the next document."""
-    rows = with_next(fingerprints(read_table(spark, data_dir, "documents")), ["text", "signatures"])
+def edit_resistance(docs: DataFrame) -> DataFrame:
+    """For every document its fingerprint, and how far that survives an edit which replaces the last third of the text by the start
+    of the next document: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
+    ``near_next``, the likeness to the edited text and to the next document, and ``component_id``, the smallest doc_id among its near copies."""
+    rows = with_next(fingerprints(docs), ["text", "signatures"])
     n = F.char_length("text")
     edited = F.concat(F.substring("text", F.lit(1), n - F.floor(n / 3).cast("int")),
                       F.substring("next_text", F.lit(1), F.floor(n / 3).cast("int")))
     rows = rows.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "signatures", "next_signatures")
     rows = rows.withColumn("edited_signatures", spot_signatures(F.col("edited")))
-    return rows.select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprint(F.col("signatures")).alias("fingerprint"), fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+    rows = stored(rows.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "signatures", "edited_signatures",
         likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+        likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next")))
+    roots = near_copies(rows.select("doc_id", "signatures")).select(F.col("id").alias("doc_id"), "root")
+    return rows.join(roots, "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("signatures")).alias("fingerprint"),
+        fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"), "near_edited", "near_next",
+        F.coalesce("root", "doc_id").alias("component_id"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints, resistance to edits and near copies of all documents."""
+    return edit_resistance(read_table(spark, data_dir, "documents"))

@@ -1,3 +1,4 @@
+import hashlib
 import itertools
 import random
 
@@ -11,7 +12,7 @@ from churnlab.llm.mixing import mix, targets
 from churnlab.llm.pieces import Encoder, best_and_loss, encode_documents, load_vocabulary, nbest
 from churnlab.llm.revisits import canonical_url, resolve_revisits
 from churnlab.llm.sharding import assign_shards, even_map, rebalance
-from churnlab.llm.spot_signatures import fingerprints, with_next
+from churnlab.llm.spot_signatures import edit_resistance, fingerprints, with_next
 
 
 @pytest.fixture(scope="module")
@@ -166,6 +167,32 @@ def test_fingerprints_of_odd_documents(odd_docs, no_docs):
     assert with_next(fingerprints(no_docs), ["text"]).count() == 0
 
 
+def test_fingerprints_of_edited_texts(spark):
+    """Made-up texts; the last one is a near copy of the first."""
+    rng = random.Random(6)
+    words = "the of and house tree river stone cloud é☃ light door paper glass".split()
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 200))) for _ in range(30)] + ["", "x"]
+    texts[0] = " ".join(f"the w{i} v{i}" for i in range(100))
+    texts.append(texts[0] + " the end comes")
+    rows = {r.doc_id: r for r in edit_resistance(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    edited = []
+    for i, text in enumerate(texts):
+        cut = len(text) // 3
+        edited.append(text[:len(text) - cut] + texts[i - 1][:cut])
+        assert rows[i].edited_sha256 == hashlib.sha256(edited[i].encode()).hexdigest() and rows[i].n_chars == len(text)
+    prints = {r.doc_id: r.signatures for r in fingerprints(spark.createDataFrame(list(enumerate(edited)), "doc_id long, text string")).collect()}
+
+    def jaccard(a, b):
+        return len(a & b) / len(a | b)
+
+    for i, r in rows.items():
+        own = set(r.fingerprint.split())
+        assert set(r.edited_fingerprint.split()) == set(map(str, prints[i]))
+        assert r.near_edited == pytest.approx(jaccard(own, set(map(str, prints[i]))))
+        assert r.near_next == pytest.approx(jaccard(own, set(rows[(i - 1) % len(texts)].fingerprint.split())))
+    assert rows[len(texts) - 1].component_id == 0 == rows[0].component_id
+
+
 def test_canonical_urls(spark):
     urls = ["HTTP://WWW.Example.com:80/a/?utm_source=x&b=2&a=1#top", "https://example.com/a?a=1&b=2", None, ""]
     got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u"))).collect()]
