@@ -42,19 +42,25 @@ def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([ids.take(pa.array(side, pa.int64())) for side in zip(*found)], ["id", "into"])
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     """For every id in ``links`` (columns ``a`` and ``b`` of any orderable type) other than the smallest of its
     component: ``id`` and ``root``, that smallest id.
 
     In each step every node joins the one among itself and its neighbours whose hash is smallest, and links between joined
     nodes vanish. The hashes change with the step, so a step removes a good part of the nodes whatever the shape of the graph; copies around one
     text are done after a step or two. All minima are combined before they are shuffled, so a node with very many links
-    is no burden for one task. Once few links are left, one task joins them by union-find. Self-links and rows with a NULL end are ignored.
+    is no burden for one task. Once at most ``few_links`` are left, one task joins them by union-find; with 0, only
+    DataFrame operations are used. Self-links and rows with a NULL end are ignored.
     """
     steps = []
     edges = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     for step in count():
-        if edges.count() <= FEW_LINKS:
+        left = edges.count()
+        if not few_links and not left:
+            if not steps:
+                return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
+            break
+        if left <= few_links:
             kind = edges.schema["a"].dataType
             steps.append(stored(edges.coalesce(1).mapInArrow(union_find, StructType([StructField(c, kind) for c in ("id", "into")]))))
             break
@@ -67,7 +73,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         left = edges.join(ends[0], "a").join(ends[1], "b").where("into_a <> into_b")
         edges = stored(left.select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")).distinct())
     final = steps.pop()
-    if not steps:
+    if not steps and few_links:
         return final.withColumnRenamed("into", "root")
     while steps:
         later = final.select(F.col("id").alias("into"), F.col("into").alias("end"))

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlab.llm.components import connected_components
+from churnlab.llm.components import FEW_LINKS, connected_components
 from churnlab.llm.stored import stored
 
 PAIRS_PER_MEMBER = 64
@@ -67,11 +67,12 @@ def small_side(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, places: int = 0) -> DataFrame:
+def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, places: int = 0,
+           few_links: int = FEW_LINKS) -> DataFrame:
     """Links (``a``, ``b``) that connect all ids which verified pairs within common buckets connect.
 
     ``buckets`` has ``key`` and ``id``; ``outlines`` has ``id`` and ``outline`` of each set, see ``can_match``; ``sets_of`` gives
-    the sets (``id``, ``items``) of a table of ids. Buckets with the same members count once.
+    the sets (``id``, ``items``) of a table of ids; ``few_links`` is that of ``connected_components``. Buckets with the same members count once.
 
     In the first turn every bucket compares one centre, the member with the smallest hash, with all others, so a large group of copies
     is connected by a number of comparisons proportional to its size. After that only members of different components are compared: all of them
@@ -88,7 +89,7 @@ def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame
             centres = centres.withColumn("root", F.col("id"))
         else:
             if links is not None:
-                roots = connected_components(links)
+                roots = connected_components(links, few_links)
                 members = members.select("key", "id", "outline").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
             else:
                 members = members.withColumn("root", F.col("id"))

@@ -109,19 +109,25 @@ def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
         return F.named_struct(F.lit("level"), level, F.lit("h"), F.xxhash64(s), F.lit("s"), s)
 
     order = F.sort_array(F.transform("signatures", place))
-    leading = F.slice(order, F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
+
+    def leading(common: float) -> Column:
+        """The first signatures, one of which is shared by all sets that have at least this part of the signatures in common."""
+        return F.slice(order, F.lit(1), (size - F.ceil(size * common - 1e-9) + 1).cast("int"))
+
     copies = sets.groupBy("signatures").agg(F.min("doc_id").alias("a"))
     same = stored(sets.join(copies, "signatures").select("a", F.col("doc_id").alias("b")).where("a <> b"))
     one = sets.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    # A set also stands in the partition above its own, where longer partners may be.
-    buckets = one.select(F.col("doc_id").alias("id"), F.explode(F.array(part, part + 1)).alias("part"), leading.alias("lead"))
-    buckets = buckets.select("id", "part", F.explode("lead.s").alias("s")).select("id", F.xxhash64("part", "s").alias("key"))
+    # A set also stands in the partition above its own, where longer partners may be; of these it must have more in common.
+    places = F.array(F.struct(part.alias("part"), leading(threshold)["s"].alias("lead")),
+                     F.struct((part + 1).alias("part"), leading(2 * threshold / (1 + threshold))["s"].alias("lead")))
+    buckets = one.select(F.col("doc_id").alias("id"), F.explode(places).alias("place"))
+    buckets = buckets.select("id", "place.part", F.explode("place.lead").alias("s")).select("id", F.xxhash64("part", "s").alias("key"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         return one.select(F.col("doc_id").alias("id"), F.col("signatures").alias("items")).join(ids, "id", "left_semi")
 
     outline = one.select(F.col("doc_id").alias("id"), outline_of(F.col("signatures")).alias("outline")).dropDuplicates(["id"])
-    return connected_components(linked(buckets, outline, sets_of, percent).union(same))
+    return connected_components(linked(buckets, outline, sets_of, percent, few_links=0).union(same), few_links=0)
 
 
 def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
