@@ -24,7 +24,7 @@ STRETCH = 8         # so many content words without a common one start a signatu
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"  # letters of scripts without word spaces
 BUCKET_ROWS = 2000  # documents that one window sorts, until there are as many ranges as allowed
 RANGE_SIDE = 32     # at most this many squared ranges of documents
-GROUPS = 1 << 18    # groups of signatures whose frequency is told apart
+GROUPS = 1 << 16    # groups of signatures whose frequency is told apart
 RARE = 4096         # a group in fewer than one in so many documents counts as rare
 
 
