@@ -105,23 +105,26 @@ def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
     levels = frequency_levels(sets)
 
     def place(s: Column) -> Column:
-        level = F.substring(levels, F.pmod(F.xxhash64(s), F.lit(GROUPS)).cast("int") + 1, F.lit(1))
-        return F.named_struct(F.lit("level"), level, F.lit("h"), F.xxhash64(s), F.lit("s"), s)
+        """A signature's level in the highest byte, then its hash; so plain numbers sort by rarity."""
+        h = F.xxhash64(s)
+        level = F.ascii(F.substring(levels, F.pmod(h, F.lit(GROUPS)).cast("int") + 1, F.lit(1)).cast("string"))
+        return F.call_function("shiftleft", level.cast("long"), F.lit(56)).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    order = F.sort_array(F.transform("signatures", place))
-
-    def leading(common: float) -> Column:
+    def leading(order: Column, common: float) -> Column:
         """The first signatures, one of which is shared by all sets that have at least this part of the signatures in common."""
         return F.slice(order, F.lit(1), (size - F.ceil(size * common - 1e-9) + 1).cast("int"))
 
-    copies = sets.groupBy("signatures").agg(F.min("doc_id").alias("a"))
-    same = stored(sets.join(copies, "signatures").select("a", F.col("doc_id").alias("b")).where("a <> b"))
+    # Equal sets are told by 128 bits of hashes, so that the sets themselves are not shuffled.
+    marks = sets.select("doc_id", F.xxhash64("signatures").alias("m1"), F.xxhash64(F.lit(1), "signatures").alias("m2"))
+    copies = marks.groupBy("m1", "m2").agg(F.min("doc_id").alias("a"))
+    same = stored(marks.join(copies, ["m1", "m2"]).select("a", F.col("doc_id").alias("b")).where("a <> b"))
     one = sets.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     # A set also stands in the partition above its own, where longer partners may be; of these it must have more in common.
-    places = F.array(F.struct(part.alias("part"), leading(threshold)["s"].alias("lead")),
-                     F.struct((part + 1).alias("part"), leading(2 * threshold / (1 + threshold))["s"].alias("lead")))
+    places = once(F.sort_array(F.transform("signatures", place)), lambda order: F.array(
+        F.struct(part.alias("part"), leading(order, threshold).alias("lead")),
+        F.struct((part + 1).alias("part"), leading(order, 2 * threshold / (1 + threshold)).alias("lead"))))
     buckets = one.select(F.col("doc_id").alias("id"), F.explode(places).alias("place"))
-    buckets = buckets.select("id", "place.part", F.explode("place.lead").alias("s")).select("id", F.xxhash64("part", "s").alias("key"))
+    buckets = stored(buckets.select("id", "place.part", F.explode("place.lead").alias("s")).select("id", F.xxhash64("part", "s").alias("key")))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         return one.select(F.col("doc_id").alias("id"), F.col("signatures").alias("items")).join(ids, "id", "left_semi")
