@@ -13,7 +13,9 @@ from pyspark.sql.types import StructField, StructType
 from churnlab.llm.stored import stored
 
 
-FEW_LINKS = 200_000  # so many are joined by a single task
+FEW_LINKS = 200_000       # so many are joined by a single task
+LINKS_PER_TASK = 100_000  # fewer links than this make no task of their own
+JUMPS = 2                 # each doubles the way that a node goes towards the smallest hash in one step
 
 
 def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,10 +48,10 @@ def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFr
     """For every id in ``links`` (columns ``a`` and ``b`` of any orderable type) other than the smallest of its
     component: ``id`` and ``root``, that smallest id.
 
-    In each step every node joins the one among itself and its neighbours whose hash is smallest, and links between joined
+    In each step every node joins the one among itself and its neighbours whose hash is smallest, follows that one further, and links between joined
     nodes vanish. The hashes change with the step, so a step removes a good part of the nodes whatever the shape of the graph; copies around one
     text are done after a step or two. All minima are combined before they are shuffled, so a node with very many links
-    is no burden for one task. Once at most ``few_links`` are left, one task joins them by union-find; with 0, only
+    is no burden for one task. The last steps, with few links, need few tasks. Once at most ``few_links`` are left, one task joins them by union-find; with 0, only
     DataFrame operations are used. Self-links and rows with a NULL end are ignored.
     """
     steps = []
@@ -64,13 +66,18 @@ def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFr
             kind = edges.schema["a"].dataType
             steps.append(stored(edges.coalesce(1).mapInArrow(union_find, StructType([StructField(c, kind) for c in ("id", "into")]))))
             break
-        both = edges.union(edges.select("b", "a"))
+        tasks = -(-left // LINKS_PER_TASK)
+        both = edges.union(edges.select("b", "a")).coalesce(tasks)
         draw = lambda c: F.struct(F.xxhash64(c, F.lit(step)).alias("draw"), F.col(c).alias("id"))
         joined = stored(both.groupBy(F.col("a").alias("id")).agg(F.min(draw("b")).alias("other")).select(
             "id", F.least(draw("id"), "other")["id"].alias("into")))
+        for _ in range(JUMPS):
+            onward = joined.select(F.col("id").alias("into"), F.col("into").alias("end"))
+            joined = joined.join(onward, "into").select("id", F.col("end").alias("into"))
+        joined = stored(joined)
         steps.append(joined)
         ends = [joined.select(F.col("id").alias(c), F.col("into").alias(f"into_{c}")) for c in ("a", "b")]
-        left = edges.join(ends[0], "a").join(ends[1], "b").where("into_a <> into_b")
+        left = edges.coalesce(tasks).join(ends[0], "a").join(ends[1], "b").where("into_a <> into_b")
         edges = stored(left.select(F.least("into_a", "into_b").alias("a"), F.greatest("into_a", "into_b").alias("b")).distinct())
     final = steps.pop()
     if not steps and few_links:

@@ -27,7 +27,7 @@ def tune_bands(hashes: int, similarity: float, recall: float) -> tuple[int, int]
 
 
 def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets have a Jaccard similarity of at least ``percent`` hundredths.
+    """The pairs (``a``, ``b`` and any other columns) whose sets have a Jaccard similarity of at least ``percent`` hundredths.
 
     ``sets`` has ``id`` and ``items``, an array of distinct values. The set of ``a``, often the centre of very many
     pairs, is attached last, so its copies are never shuffled and a skewed join can be split.
@@ -37,7 +37,7 @@ def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     common = F.size(F.array_intersect("items_a", "items_b"))
     both = F.size("items_a") + F.size("items_b") - F.col("common")
     joined = pairs.join(b, "b").join(a, "a").withColumn("common", common)
-    return joined.where(100 * F.col("common") >= percent * both).select("a", "b")
+    return joined.where(100 * F.col("common") >= percent * both).select(*pairs.columns)
 
 
 def can_match(a: Column, b: Column, percent: int, places: int = 0) -> Column:
@@ -69,7 +69,8 @@ def small_side(ids: DataFrame) -> DataFrame:
 
 def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, places: int = 0,
            few_links: int = FEW_LINKS) -> DataFrame:
-    """Links (``a``, ``b``) that connect all ids which verified pairs within common buckets connect.
+    """Links (``a``, ``b``) that connect all ids which verified pairs within common buckets connect. A link found later may name
+    the smallest ids of two components instead of the pair that was compared.
 
     ``buckets`` has ``key`` and ``id``; ``outlines`` has ``id`` and ``outline`` of each set, see ``can_match``; ``sets_of`` gives
     the sets (``id``, ``items``) of a table of ids; ``few_links`` is that of ``connected_components``. Buckets with the same members count once.
@@ -80,19 +81,19 @@ def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame
     leave the bucket after their turn. So each pair of a bucket is compared or already connected otherwise.
     """
     keys = buckets.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark")).where("n > 1").dropDuplicates(["n", "mark"])
-    members = stored(buckets.join(keys.select("key"), "key").join(outlines, "id").select("key", "id", "outline"))
-    links = None
+    members = stored(buckets.join(keys.select("key"), "key").join(outlines, "id").select("key", "id", "outline", F.col("id").alias("root")))
+    links = found = None
     for turn in count():
         if not turn:
-            centres = members.groupBy("key").agg(F.min_by(F.struct("id", "outline"), F.struct(F.xxhash64("id"), "id")).alias("centre")).select("key", "centre.*")
-            tried, last = members.withColumn("root", F.col("id")), False
+            centres = members.groupBy("key").agg(F.min_by(F.struct("id", "outline"), F.struct(F.xxhash64("id", F.lit(0)), "id")).alias("centre")).select("key", "centre.*")
+            tried, last = members, False
             centres = centres.withColumn("root", F.col("id"))
         else:
-            if links is not None:
-                roots = connected_components(links, few_links)
-                members = members.select("key", "id", "outline").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-            else:
-                members = members.withColumn("root", F.col("id"))
+            # Only the new links are joined to the components found so far.
+            if found is not None:
+                merged = connected_components(found, few_links).select(F.col("id").alias("root"), F.col("root").alias("into"))
+                members = members.join(merged, "root", "left").withColumn("root", F.coalesce("into", "root"))
+            members = members.select("key", "id", "outline", "root")
             # Buckets which still hold members of different components, and how many pairs those make.
             parts = members.groupBy("key", "root").agg(F.count("*").alias("n"))
             open_ = parts.groupBy("key").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same")).where("all * all > same")
@@ -110,10 +111,14 @@ def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame
         pairs = tried.join(around, "key").where(once & (F.col("root") != F.col("root_a")) & can_match(F.col("outline"), F.col("outline_a"), percent, places))
         if last:
             pairs = pairs.where(F.array_min(F.array_intersect("keys", "keys_a")) == F.col("key"))
-        pairs = stored(pairs.select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct())
+        ends = [F.struct(F.col("id").alias("id"), F.col("root").alias("root")), F.struct(F.col("id_a").alias("id"), F.col("root_a").alias("root"))]
+        pairs = stored(pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct().select(
+            F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b")))
+        found = None
         if not pairs.isEmpty():
             wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-            found = stored(alike(pairs, stored(sets_of(small_side(wanted))), percent))
+            proven = stored(alike(pairs, stored(sets_of(small_side(wanted))), percent))
+            found = proven.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
             links = found if links is None else links.union(found)
         if last:
             break
