@@ -12,7 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -237,3 +239,102 @@ def isolation_forest(df: DataFrame, columns: list[str], key: list[str], trees: i
             yield out
 
     return df.select(*key, *columns).mapInPandas(score, schema)
+
+
+PROBE_GROUPS = 8  # the probes of a cluster are split into so many groups to measure the sampling error
+
+
+def silhouette(assigned: DataFrame, key: list[str], probes: int = 256, seed: int = 1) -> tuple[float, float]:
+    """Mean silhouette by Euclidean distances, and its standard error, of rows with ``features`` and a cluster (``prediction``).
+
+    Comparing all pairs of rows is replaced by comparing every row with ``probes`` rows of each cluster, drawn by a hash of ``key``. Where no
+    cluster has more rows than that, the result is exact and the error 0. The error follows from how much the result differs between
+    groups of probes. Rows that are alone in their cluster count as 0; with fewer than two clusters both figures are 0.
+    """
+    order = Window.partitionBy("prediction").orderBy("_draw", *key)
+    rows = assigned.select(*key, "prediction", vector_to_array("features").alias("_x"))
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *key)).withColumn("_r", F.row_number().over(order)).where(
+        F.col("_r") <= probes).collect()
+    sizes = {r["prediction"]: r["count"] for r in assigned.groupBy("prediction").count().collect()}
+    if len(sizes) < 2:
+        return 0.0, 0.0
+    clusters = sorted(sizes)
+    points = {c: np.array([r["_x"] for r in drawn if r["prediction"] == c]) for c in clusters}
+    group_of = {tuple(r[k] for k in key): (r["_r"] - 1) % PROBE_GROUPS for r in drawn}
+
+    def widths(own: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Silhouettes from the sums of distances to each cluster's probes and their numbers (rows x clusters)."""
+        at = np.arange(len(own))
+        mean = sums / np.maximum(counts, 1)
+        a = mean[at, own]
+        mean[counts == 0] = np.inf
+        mean[at, own] = np.inf
+        b = mean.min(axis=1)
+        usable = (counts[at, own] > 0) & np.isfinite(b) & (np.maximum(a, b) > 0)
+        return np.where(usable, (np.where(usable, b, 0) - a) / np.where(usable, np.maximum(a, b), 1), 0.0)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = np.zeros(PROBE_GROUPS + 1)
+        for pdf in batches:
+            for at in range(0, len(pdf), 1000):
+                part = pdf.iloc[at:at + 1000]
+                x, own = np.stack(part["_x"].to_numpy()), np.searchsorted(clusters, part["prediction"].to_numpy())
+                sums, counts = (np.zeros((PROBE_GROUPS, len(part), len(clusters))) for _ in range(2))
+                for j, c in enumerate(clusters):
+                    apart = np.sqrt(((x[:, None, :] - points[c][None]) ** 2).sum(axis=2))
+                    for g in range(PROBE_GROUPS):
+                        sums[g, :, j] = apart[:, g::PROBE_GROUPS].sum(axis=1)
+                        counts[g, :, j] = len(points[c][g::PROBE_GROUPS])
+                for i, name in enumerate(part[key].itertuples(index=False, name=None)):
+                    if (g := group_of.get(name)) is not None:  # a row isn't compared with itself
+                        counts[g, i, own[i]] -= 1
+                totals += [widths(own, sums.sum(axis=0), counts.sum(axis=0)).sum(),
+                           *(widths(own, s, n).sum() for s, n in zip(sums, counts))]
+        yield pd.DataFrame([totals], columns=[f"t{i}" for i in range(PROBE_GROUPS + 1)])
+
+    parts = rows.mapInPandas(compare, ", ".join(f"t{i} double" for i in range(PROBE_GROUPS + 1)))
+    means = np.array(parts.agg(*[F.sum(c) for c in parts.columns]).first()) / sum(sizes.values())
+    exact = max(sizes.values()) <= probes
+    return float(means[0]), 0.0 if exact else float(means[1:].std(ddof=1) / math.sqrt(PROBE_GROUPS))
+
+
+def ward_merges(centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """The group (0 to k - 1) of each cluster summary after merging, again and again, the two groups whose union adds least to the squared
+    distances from the group means."""
+    centres, sizes = centres.astype(float).copy(), sizes.astype(float).copy()
+    group = np.arange(len(sizes))
+    cost = sizes[:, None] * sizes / (sizes[:, None] + sizes) * ((centres[:, None] - centres) ** 2).sum(axis=2)
+    np.fill_diagonal(cost, np.inf)
+    for _ in range(len(sizes) - k):
+        i, j = sorted(divmod(int(cost.argmin()), len(sizes)))
+        centres[i] = (sizes[i] * centres[i] + sizes[j] * centres[j]) / (sizes[i] + sizes[j])
+        sizes[i] += sizes[j]
+        group[group == j] = i
+        cost[j], cost[:, j] = np.inf, np.inf
+        alive = np.isfinite(cost[i])
+        cost[i, alive] = sizes[i] * sizes[alive] / (sizes[i] + sizes[alive]) * ((centres[alive] - centres[i]) ** 2).sum(axis=1)
+        cost[:, i] = cost[i]
+    return np.unique(group, return_inverse=True)[1]
+
+
+def hierarchical_groups(vec: DataFrame, k: int, summaries: int = 500, seed: int = 1) -> DataFrame:
+    """Rows with ``features`` and their group (``prediction``, from 0) in a bottom-up clustering by Ward's criterion, cut at ``k`` groups.
+
+    Spark first condenses the rows into at most ``summaries`` small clusters, of which only sizes and means go to the driver to be merged.
+    Up to that many rows stand for themselves, so the result is that of full linkage. Equal rows share a group.
+    """
+    if vec.limit(summaries + 1).count() <= summaries:
+        point = vector_to_array("features")
+        found = vec.groupBy(point.alias("_point")).count().orderBy("_point").collect()
+        if not found:
+            return vec.withColumn("prediction", F.lit(0))
+        group = ward_merges(np.array([r["_point"] for r in found]), np.array([r["count"] for r in found]), k)
+        named = vec.sparkSession.createDataFrame([(r["_point"], int(g)) for r, g in zip(found, group)], "_point array<double>, prediction int")
+        return vec.withColumn("_point", point).join(F.broadcast(named), "_point").drop("_point")
+    model = KMeans(k=summaries, seed=seed, maxIter=20).fit(vec)
+    small = model.transform(vec)
+    sizes = {r["prediction"]: r["count"] for r in small.groupBy("prediction").count().collect()}
+    filled = sorted(sizes)
+    group = ward_merges(np.array(model.clusterCenters())[filled], np.array([sizes[c] for c in filled]), k)
+    names = dict(zip(filled, group.tolist()))
+    return small.withColumn("prediction", F.element_at(F.array(*[F.lit(names.get(c, 0)) for c in range(filled[-1] + 1)]), F.col("prediction") + 1))

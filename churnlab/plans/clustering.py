@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import BisectingKMeans, KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,15 +83,12 @@ def kmeans_assign(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 11
 
 
 def hierarchical_assign(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 11) -> DataFrame:
-    """Divisive (bisecting k-means) hierarchy of customers cut into k groups."""
-    vec = _vectors(spark, data_dir)
-    model = BisectingKMeans(k=k, seed=seed).fit(vec)
-    return model.transform(vec).select("numero_de_cliente", (F.col("prediction") + 1).cast("int").alias("cluster"))
+    """Bottom-up hierarchy of customers cut into k groups."""
+    return U.hierarchical_groups(_vectors(spark, data_dir), k, seed=seed).select("numero_de_cliente", (F.col("prediction") + 1).cast("int").alias("cluster"))
 
 
 def _silhouette(assigned: DataFrame) -> float:
-    return ClusteringEvaluator(predictionCol="prediction", featuresCol="features",
-                               distanceMeasure="squaredEuclidean").evaluate(assigned)
+    return U.silhouette(assigned, KEY)[0]
 
 
 def cluster_sweep(spark: SparkSession, data_dir: str, kmax: int = 10, restarts: int = 3) -> DataFrame:

@@ -69,3 +69,50 @@ def test_medoids_are_rows_and_every_turn_lowers_the_distance(spark, sf001):
     x = np.array([r["features"].toArray() for r in assigned.collect()])
     around_mean = np.sqrt(((x - x.mean(axis=0)) ** 2).sum(axis=1)).mean()
     assert assigned.count() == len(x) and mean_distance < around_mean
+
+
+def _blobs(spark, n, seed=0, spread=1):
+    """Made-up rows around three centres, with their clusters; a larger ``spread`` sets them further apart."""
+    rng = np.random.default_rng(seed)
+    own = rng.integers(0, 3, n)
+    x = rng.normal(size=(n, 2)) + spread * np.array([[0, 0], [4, 0], [0, 3]])[own]
+    df = spark.createDataFrame([(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(x, own))], "id long, a double, b double, prediction int")
+    return x, own, U.vectors(df, ["a", "b"], ["id", "prediction"])
+
+
+def test_silhouette_matches_all_pairs_within_its_error(spark):
+    x, own, df = _blobs(spark, 1500)
+    apart = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    means = np.array([apart[:, own == c].sum(axis=1) / ((own == c).sum() - (own == c)) for c in range(3)]).T
+    a = means[np.arange(len(x)), own]
+    means[np.arange(len(x)), own] = np.inf
+    b = means.min(axis=1)
+    expected = ((b - a) / np.maximum(a, b)).mean()
+    assert U.silhouette(df, ["id"], probes=2000) == (pytest.approx(expected, abs=1e-9), 0.0)
+    value, error = U.silhouette(df, ["id"], probes=64)
+    assert 0 < error < 0.05 and abs(value - expected) < 4 * error
+
+
+def test_hierarchy_matches_full_linkage_and_finds_groups_from_summaries(spark):
+    x, own, df = _blobs(spark, 70)
+    groups = [[i] for i in range(len(x))]
+
+    def scatter(rows):
+        return ((x[rows] - x[rows].mean(axis=0)) ** 2).sum()
+
+    while len(groups) > 4:
+        i, j = min(((i, j) for j in range(len(groups)) for i in range(j)),
+                   key=lambda p: scatter(groups[p[0]] + groups[p[1]]) - scatter(groups[p[0]]) - scatter(groups[p[1]]))
+        groups[i] += groups.pop(j)
+
+    def partition(rows):
+        found = {}
+        for r in rows:
+            found.setdefault(r.prediction, set()).add(r.id)
+        return sorted(map(sorted, found.values()))
+
+    rows = df.drop("prediction")
+    assert partition(U.hierarchical_groups(rows, 4).collect()) == sorted(map(sorted, groups))
+    x, own, df = _blobs(spark, 600, seed=3, spread=3)
+    found = partition(U.hierarchical_groups(df.drop("prediction"), 3, summaries=40).collect())
+    assert len(found) == 3 and sum(np.bincount(own[g]).max() for g in found) > 0.99 * len(x)
