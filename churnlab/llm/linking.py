@@ -15,6 +15,8 @@ PAIRS_PER_MEMBER = 64
 OUTLINE_WORDS = 4
 BROADCAST_ROWS = 1_000_000
 MORE_CENTRES = 8
+LONG_SET = 400   # sets with more items fill their outline, so that it tells little
+WIDE_WORDS = 32  # words of 64 bits in the outline of a long set
 
 
 def tune_bands(hashes: int, similarity: float, recall: float) -> tuple[int, int]:
@@ -62,6 +64,33 @@ def can_match(a: Column, b: Column, percent: int, places: int = 0) -> Column:
     return alike
 
 
+def wide_outlines(sets: DataFrame) -> DataFrame:
+    """``id`` and ``wide`` of every set with more than ``LONG_SET`` items: its size ``n`` and ``WIDE_WORDS`` words of ``bits``, each item
+    turning over one bit."""
+    rows = sets.where(F.size("items") > LONG_SET).select("id", "items", F.monotonically_increasing_id().alias("row"))
+    hashes = rows.select("row", "id", F.size("items").alias("n"), F.explode("items").alias("item")).withColumn("h", F.xxhash64("item"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(63).cast("int"))
+    word = F.pmod(F.shiftright("h", 6), F.lit(WIDE_WORDS)).cast("int")
+    words = hashes.groupBy("row", "id", "n", word.alias("word")).agg(F.bit_xor(bit).alias("bits"))
+    found = words.groupBy("row", "id", "n").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    bits = F.transform(F.sequence(F.lit(0), F.lit(WIDE_WORDS - 1)), lambda w: F.coalesce(F.col("words")[w], F.lit(0).cast("long")))
+    return found.select("id", F.struct("n", bits.alias("bits")).alias("wide"))
+
+
+def without_unlike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without most of those whose sets are long and not alike, so that these sets need not be brought together.
+
+    As in ``can_match``, two sets differ in at least as many items as bits; so no pair that is alike is dropped.
+    """
+    wide = stored(wide_outlines(sets))
+    a, b = F.col("wide_a"), F.col("wide_b")
+    bits = F.aggregate(F.zip_with(a["bits"], b["bits"], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    unlike = (100 + percent) * F.greatest(F.abs(a["n"] - b["n"]), bits) > (100 - percent) * (a["n"] + b["n"])
+    joined = pairs.join(wide.select(F.col("id").alias("b"), F.col("wide").alias("wide_b")), "b", "left").join(
+        wide.select(F.col("id").alias("a"), F.col("wide").alias("wide_a")), "a", "left")
+    return joined.where(a.isNull() | b.isNull() | ~unlike).select(*pairs.columns).distinct()
+
+
 def small_side(ids: DataFrame) -> DataFrame:
     """A stored table of ids, marked for broadcast only if a count shows that it is small."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
@@ -117,7 +146,10 @@ def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame
         found = None
         if not pairs.isEmpty():
             wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-            proven = stored(alike(pairs, stored(sets_of(small_side(wanted))), percent))
+            sets = stored(sets_of(small_side(wanted)))
+            if not places:
+                pairs = without_unlike(pairs, sets, percent)
+            proven = stored(alike(pairs, sets, percent))
             found = proven.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
             links = found if links is None else links.union(found)
         if last:

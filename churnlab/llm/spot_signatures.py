@@ -133,8 +133,9 @@ def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
     return connected_components(linked(buckets, outline, sets_of, percent, few_links=0).union(same), few_links=0)
 
 
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` from the row with the next smaller doc_id; after the last row comes the first.
+def with_next(rows: DataFrame, columns: list[str], add: Callable[[DataFrame], DataFrame] = lambda placed: placed) -> DataFrame:
+    """Add ``next_<column>`` from the row with the next smaller doc_id; after the last row comes the first. Columns that ``add`` makes
+    are not moved with the rows, but made where these are put in order.
 
     Rows are cut into ranges of doc_id of about ``BUCKET_ROWS``, or longer ones if those were more than ``RANGE_SIDE`` squared;
     the highest row of each range also stands at the end of the range above. Only the range limits and these ids, one per
@@ -157,27 +158,35 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     spots = F.array(F.struct(F.col("range").alias("at"), F.lit(False).alias("guest")),
                     F.struct(F.col("guest_of").alias("at"), F.lit(True).alias("guest")))
     placed = placed.withColumn("spot", F.explode(F.filter(spots, lambda s: s["at"].isNotNull())))
-    order = Window.partitionBy("spot.at").orderBy("spot.guest", F.desc_nulls_last("doc_id"), "text")
+    placed = add(placed.select(*rows.columns, "spot.at", "spot.guest").repartition("at"))
+    order = Window.partitionBy("at").orderBy("guest", F.desc_nulls_last("doc_id"), "text")
     following = placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-    return following.where("not spot.guest").drop("guest_id", "guest_of", "range", "spot")
+    return following.where("not guest").drop("at", "guest")
 
 
 def fingerprint(signatures: Column) -> Column:
     return F.array_join(signatures.cast("array<string>"), " ")
 
 
+def texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` (NULL as empty) of every row; other columns are ignored."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+
+def with_signatures(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("signatures", spot_signatures(F.col("text")))
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` (NULL as empty) and ``signatures`` of every row; other columns are ignored."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).withColumn(
-        "signatures", spot_signatures(F.col("text")))
+    return with_signatures(texts(docs))
 
 
 def edit_resistance(docs: DataFrame) -> DataFrame:
     """For every document its fingerprint, and how far that survives an edit which replaces the last third of the text by the start
     of the next document: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and
     ``near_next``, the likeness to the edited text and to the next document, and ``component_id``, the smallest doc_id among its near copies."""
-    rows = with_next(fingerprints(docs), ["text", "signatures"])
+    rows = with_next(texts(docs), ["text", "signatures"], with_signatures)
     n = F.char_length("text")
     edited = F.concat(F.substring("text", F.lit(1), n - F.floor(n / 3).cast("int")),
                       F.substring("next_text", F.lit(1), F.floor(n / 3).cast("int")))

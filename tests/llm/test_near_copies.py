@@ -6,7 +6,7 @@ import numpy as np
 
 from churnlab.llm.components import connected_components
 from churnlab.llm.embedding_dedup import link_vectors
-from churnlab.llm.linking import tune_bands
+from churnlab.llm.linking import tune_bands, without_unlike
 from churnlab.llm.near_dedup import near_duplicates, super_minhash
 from churnlab.llm.passages import find_repeats, remove_paragraphs
 from churnlab.llm.spot_signatures import COMMON, fingerprints, near_copies
@@ -154,3 +154,12 @@ def test_edited_texts_without_common_words_stay_alike(spark):
     signed = fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
     assert all(len(r.signatures) > 60 for r in signed.collect())
     assert {(r.id, r.root) for r in near_copies(signed).collect()} == {(1, 0), (3, 2), (5, 4), (7, 6)}
+
+
+def test_long_sets_are_told_apart_without_bringing_them_together(spark):
+    rng = random.Random(4)
+    base = [rng.randrange(2**31) for _ in range(2000)]
+    sets = {0: base, 1: base[200:] + [-i for i in range(1, 201)], 2: base[1000:] + [-i for i in range(1, 1001)], 3: base[:100], 4: base[50:150]}
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (3, 4), (0, 3)], "a long, b long")
+    left = without_unlike(pairs, spark.createDataFrame(list(sets.items()), "id long, items array<long>"), 80)
+    assert {tuple(r) for r in left.collect()} == {(0, 1), (3, 4), (0, 3)}  # short sets are left to the exact comparison
