@@ -1,9 +1,13 @@
 """The per-fold callback against a DuckDB statement, and the resumable model-based search."""
 
+import json
 import tempfile
 
 from churnlab.plans import preparation as P
+from churnlab.plans.modeling import champion_refit
+from churnlab.plans.trials import best_complete_trial
 from churnlab.plans.tuning import SPACE, bayesian_search
+from churnlab.sources.tables import read_table
 from helpers import assert_same
 
 
@@ -26,3 +30,16 @@ def test_search_resumes_from_its_trial_table(spark, sf0001):
         assert len(r["fold_gains"]) == 3
     logged = second.where("source = 'log'").count()
     assert logged == first.where("source = 'log'").count()
+
+
+def test_champions_are_refitted_with_all_their_parameters(spark, sf0001, tmp_path):
+    rows = champion_refit(spark, sf0001, output=str(tmp_path)).collect()
+    champions = {r["study"]: r for r in best_complete_trial(read_table(spark, sf0001, "tuning_trials")).collect()}
+    log = {r["study"]: r for r in (json.loads(x["value"]) for x in spark.read.text(str(tmp_path / "run_log")).collect())}
+    assert {r["study"] for r in rows} == set(champions) == set(log)
+    for study, champion in champions.items():
+        logged = log[study]
+        assert logged["rounds"] == champion["best_iteration"]
+        for name in ("num_leaves", "lambda_l1", "lambda_l2", "min_gain_to_split", "min_data_in_leaf"):
+            if champion["params"][name] is not None:
+                assert logged["params"][name] == champion["params"][name]
