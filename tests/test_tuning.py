@@ -3,10 +3,12 @@
 import json
 import tempfile
 
+import numpy as np
+
 from churnlab.plans import preparation as P
 from churnlab.plans.modeling import champion_refit
 from churnlab.plans.trials import best_complete_trial
-from churnlab.plans.tuning import SPACE, bayesian_search
+from churnlab.plans.tuning import SPACE, bayesian_search, cholesky, forward, matern32, propose
 from churnlab.sources.tables import read_table
 from helpers import assert_same
 
@@ -43,3 +45,19 @@ def test_champions_are_refitted_with_all_their_parameters(spark, sf0001, tmp_pat
         for name in ("num_leaves", "lambda_l1", "lambda_l2", "min_gain_to_split", "min_data_in_leaf"):
             if champion["params"][name] is not None:
                 assert logged["params"][name] == champion["params"][name]
+
+
+def test_search_tunes_ten_parameters():
+    assert {"num_leaves", "threshold", "min_gain_to_split", "lambda_l1", "lambda_l2"} < {n for n, *_ in SPACE} and len(SPACE) == 10
+
+
+def test_next_setting_is_found_among_many_trials(spark):
+    """Inside a process that runs Spark, as the search does."""
+    rng = np.random.default_rng(3)
+    xs = rng.random((1500, len(SPACE)))
+    k = matern32(xs, xs) + 1e-6 * np.eye(len(xs))
+    low = cholesky(k)
+    assert np.allclose(np.einsum("ik,jk->ij", low[:50], low[:50]), k[:50, :50])
+    b = rng.random((1500, 2))
+    assert np.allclose(np.einsum("ij,jk->ik", low, forward(low, b)), b)
+    assert propose(xs, xs[:, 0], rng).shape == (len(SPACE),)
