@@ -109,8 +109,11 @@ def linked(buckets: DataFrame, outlines: DataFrame, sets_of: Callable[[DataFrame
     once their pairs are few for the number of members, before that each with ``MORE_CENTRES`` times as many centres in every turn. Centres
     leave the bucket after their turn. So each pair of a bucket is compared or already connected otherwise.
     """
-    keys = buckets.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark")).where("n > 1").dropDuplicates(["n", "mark"])
-    members = stored(buckets.join(keys.select("key"), "key").join(outlines, "id").select("key", "id", "outline", F.col("id").alias("root")))
+    # Most keys stand alone. They are counted without their ids, and gone before anything else is shuffled.
+    several = stored(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    shared = stored(buckets.join(small_side(several), "key"))
+    keys = shared.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark")).dropDuplicates(["n", "mark"])
+    members = stored(shared.join(keys.select("key"), "key").join(outlines, "id").select("key", "id", "outline", F.col("id").alias("root")))
     links = found = None
     for turn in count():
         if not turn:

@@ -146,7 +146,7 @@ def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
     several = stored(all_anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
     found = stored(all_anchors.join(small_side(several), "key", "left_semi"))
     contexts = stored(found.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.min("key").alias("key"), F.count("*").alias("n")))
-    again = found.join(contexts.where("n > 1").select("mark1", "mark2", "first"), ["mark1", "mark2"]).where("id <> first")
+    again = found.join(small_side(contexts.where("n > 1").select("mark1", "mark2", "first")), ["mark1", "mark2"]).where("id <> first")
     # Contexts that overlap their first occurrence in the same text are left to the comparison run by run.
     close = (F.col("id.doc_id") == F.col("first.doc_id")) & (F.col("first.place") + F.col("n_words") > F.col("id.place"))
     moved = [F.struct(F.col(f"{c}.doc_id").alias("doc_id"), (F.col(f"{c}.place") - F.col("before")).alias("place")).alias(c) for c in ("id", "first")]
@@ -156,8 +156,8 @@ def repeated_runs(texts: DataFrame, least: int) -> DataFrame:
     compared = contexts.join(often, "key").select("first.*").union(again.where(close).select(F.explode(F.array("id", "first")).alias("id")).select("id.*"))
     places = stored(compared.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
     runs = stored(texts.join(places, "doc_id").mapInArrow(hash_runs, f"{PLACE}, mark1 long, mark2 long"))
-    firsts = runs.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return copies.union(repeats(runs.join(firsts, ["mark1", "mark2"]).withColumn("n_words", F.lit(least))))
+    firsts = stored(runs.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    return copies.union(repeats(runs.join(small_side(firsts), ["mark1", "mark2"]).withColumn("n_words", F.lit(least))))
 
 
 def paragraph_ids(doc_ids: pa.Array, text: np.ndarray, place: np.ndarray) -> pa.Array:
@@ -215,11 +215,9 @@ def find_repeats(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS)
     # Equal paragraphs are one class from here on, named by the first of them.
     classes = stored(signed.groupBy("mark1", "mark2").agg(F.min("id").alias("first"), F.count("*").alias("n")))
     # Only those that occur once, or first, are compared with others.
-    ones = signed.select("id", "mark1", "mark2", "bands").where("size(bands) > 0").join(
-        classes.where("n > 1").select(F.col("first").alias("id"), F.lit(True).alias("leads"), "mark1", "mark2"),
-        ["mark1", "mark2", "id"], "left").join(
-        classes.where("n > 1").select("mark1", "mark2", F.lit(True).alias("many")), ["mark1", "mark2"], "left")
-    buckets = ones.where("many is null or leads").select("id", F.explode("bands").alias("key"))
+    repeats = small_side(classes.where("n > 1").select("mark1", "mark2", "first"))
+    ones = signed.select("id", "mark1", "mark2", "bands").where("size(bands) > 0").join(repeats, ["mark1", "mark2"], "left")
+    buckets = ones.where("first is null or id = first").select("id", F.explode("bands").alias("key"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         places = ids.groupBy("id.doc_id").agg(F.collect_set("id.place").alias("places"))
@@ -227,8 +225,8 @@ def find_repeats(docs: DataFrame, percent: int = 80, min_words: int = MIN_WORDS)
 
     roots = connected_components(linked(buckets, signed.select("id", "outline"), sets_of, percent))
     named = classes.join(roots.withColumnRenamed("id", "first"), "first", "left")
-    repeated = named.where("n > 1 or root is not null").select("mark1", "mark2", F.coalesce("root", "first").alias("root"))
-    later = signed.select("id", "n_words", "mark1", "mark2").join(repeated, ["mark1", "mark2"]).where("id <> root").select(
+    repeated = stored(named.where("n > 1 or root is not null").select("mark1", "mark2", F.coalesce("root", "first").alias("root")))
+    later = signed.select("id", "n_words", "mark1", "mark2").join(small_side(repeated), ["mark1", "mark2"]).where("id <> root").select(
         "id.*", "n_words", F.col("root.doc_id").alias("first_doc_id"), F.col("root.place").alias("first_place")).distinct()
     pieces = later.select("doc_id", "place", "n_words", "first_doc_id", "first_place").union(repeated_runs(texts, min_words))
     order = Window.partitionBy("doc_id").orderBy("place")

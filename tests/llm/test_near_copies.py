@@ -4,12 +4,14 @@ import re
 
 import numpy as np
 
+from churnlab.llm import linking
 from churnlab.llm.components import connected_components
 from churnlab.llm.embedding_dedup import link_vectors
 from churnlab.llm.linking import tune_bands, without_unlike
 from churnlab.llm.near_dedup import near_duplicates, super_minhash
 from churnlab.llm.passages import find_repeats, remove_paragraphs
 from churnlab.llm.spot_signatures import COMMON, fingerprints, near_copies
+from churnlab.llm.stored import stored
 
 
 def smallest_reachable(ids, linked):
@@ -163,3 +165,19 @@ def test_long_sets_are_told_apart_without_bringing_them_together(spark):
     pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2), (3, 4), (0, 3)], "a long, b long")
     left = without_unlike(pairs, spark.createDataFrame(list(sets.items()), "id long, items array<long>"), 80)
     assert {tuple(r) for r in left.collect()} == {(0, 1), (3, 4), (0, 3)}  # short sets are left to the exact comparison
+
+
+def test_lone_keys_are_dropped_before_ids_are_shuffled(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(linking, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    buckets = spark.createDataFrame([(i, i) for i in range(50)] + [(0, 1), (7, 9)], "id long, key long")
+    outlines = spark.createDataFrame([(i, (1, [1, 0, 0, 0])) for i in range(50)], "id long, outline struct<n: int, bits: array<long>>")
+    sets = spark.createDataFrame([(i, [5]) for i in range(50)], "id long, items array<long>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = linking.linked(buckets, outlines, lambda ids: sets.join(ids, "id"), 80)
+        assert {(r.a, r.b) for r in links.collect()} == {(0, 1), (7, 9)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    first_with_ids = next(p for p in plans if "Join" in p)
+    assert "BroadcastHashJoin" in first_with_ids and "SortMergeJoin" not in first_with_ids
