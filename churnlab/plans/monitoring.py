@@ -3,6 +3,8 @@ probabilities, and months in which a column arrived broken."""
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from churnlab.sources.tables import read_table
 
 SHOWN = ["loaded_at", "mcuentas_saldo", "mpasivos_margen"]
 SURE = 1.96  # standard errors beyond which two runs really differ
+TASK_ROWS = 50_000  # snapshot rows whose values one task counts
 
 
 def scores_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +112,10 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric column in every month as delivered, and whether it arrived broken: with one value or none at all in this month,
-    though it varies in another. Values are counted once per month and column before anything else is computed."""
-    rows = read_table(spark, data_dir, "monthly_snapshot").where("numero_de_cliente > 0").distinct()
+    though it varies in another. Values are counted once per month and column before anything else is computed, by tasks of about
+    ``TASK_ROWS`` rows each, so that a task needs no more memory for a larger snapshot."""
+    delivered = read_table(spark, data_dir, "monthly_snapshot").where("numero_de_cliente > 0")
+    rows = delivered.repartition(math.ceil(delivered.count() / TASK_ROWS) or 1, *KEY).distinct()
     columns = [c for c, kind in rows.dtypes if kind in ("int", "double") and c not in KEY]
     value = [F.when(~F.isnan(F.col(c).cast("double")) & (F.abs(F.col(c).cast("double")) < float("inf")), F.col(c).cast("double") + 0.0).alias(c) for c in columns]
     counts = rows.select("foto_mes", *value).unpivot("foto_mes", columns, "column", "value").groupBy("foto_mes", "column", "value").agg(F.count("*").alias("n"))

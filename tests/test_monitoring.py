@@ -1,5 +1,6 @@
 """Scores as known, run comparison, calibration and the month report against SQL and plain Python."""
 
+import math
 import random
 from collections import defaultdict
 
@@ -7,6 +8,7 @@ import pytest
 
 from churnlab.plans import monitoring
 from churnlab.plans.evaluation import load_scored
+from churnlab.sources.tables import read_table
 from helpers import assert_same, tied_keys
 
 
@@ -55,3 +57,12 @@ def test_calibration_by_ranges_equals_pooling_at_once(spark, sf001):
             total[b][1] += cells[s][1]
         for s, b in zip(order, first):
             assert got[run, s] == (*cells[s], pytest.approx(total[b][1] / total[b][0]))
+
+
+def test_month_report_gives_each_task_few_rows(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(monitoring, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    monkeypatch.setattr(monitoring, "TASK_ROWS", 500)
+    rows = read_table(spark, sf001, "monthly_snapshot").where("numero_de_cliente > 0").count()
+    monitoring.month_quality_report(spark, sf001)
+    assert f", {math.ceil(rows / 500)}), REPARTITION_BY_NUM" in plans[0]
