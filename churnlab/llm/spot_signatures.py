@@ -91,6 +91,17 @@ def frequency_levels(sets: DataFrame) -> Column:
     return F.lit(bytes(levels))
 
 
+def unmatched(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``doc_id`` of documents that no other can be alike by ``percent`` hundredths, as too many of their signatures occur nowhere else.
+
+    A doc_id with several rows is never among them.
+    """
+    alone = sets.select("doc_id", F.explode("signatures").alias("s")).groupBy("s").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    sizes = sets.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.size("signatures")).alias("size"))
+    return alone.groupBy("doc_id").agg(F.count("*").alias("alone")).join(sizes, "doc_id").where(
+        (F.col("rows") == 1) & (100 * F.col("alone") > (100 - percent) * F.col("size"))).select("doc_id")
+
+
 def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
     """For documents (``doc_id``, ``signatures``) with a near copy: ``id`` and ``root``, the smallest doc_id reachable
     by links; the roots themselves are not listed.
@@ -102,7 +113,13 @@ def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
     threshold, size = percent / 100, F.size("signatures")
     part = F.floor(F.log(size.cast("double")) / -math.log(threshold) + 1e-9)
     sets = signed.where("doc_id is not null")
-    levels = frequency_levels(sets)
+    # Equal sets are told by 128 bits of hashes, so that the sets themselves are not shuffled.
+    marks = sets.select("doc_id", F.xxhash64("signatures").alias("m1"), F.xxhash64(F.lit(1), "signatures").alias("m2"))
+    copies = marks.groupBy("m1", "m2").agg(F.min("doc_id").alias("a"))
+    same = stored(marks.join(copies, ["m1", "m2"]).select("a", F.col("doc_id").alias("b")).where("a <> b"))
+    one = sets.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
+    one = one.join(stored(unmatched(one, percent)), "doc_id", "left_anti")
+    levels = frequency_levels(one)
 
     def place(s: Column) -> Column:
         """A signature's level in the highest byte, then its hash; so plain numbers sort by rarity."""
@@ -114,11 +131,6 @@ def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
         """The first signatures, one of which is shared by all sets that have at least this part of the signatures in common."""
         return F.slice(order, F.lit(1), (size - F.ceil(size * common - 1e-9) + 1).cast("int"))
 
-    # Equal sets are told by 128 bits of hashes, so that the sets themselves are not shuffled.
-    marks = sets.select("doc_id", F.xxhash64("signatures").alias("m1"), F.xxhash64(F.lit(1), "signatures").alias("m2"))
-    copies = marks.groupBy("m1", "m2").agg(F.min("doc_id").alias("a"))
-    same = stored(marks.join(copies, ["m1", "m2"]).select("a", F.col("doc_id").alias("b")).where("a <> b"))
-    one = sets.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     # A set also stands in the partition above its own, where longer partners may be; of these it must have more in common.
     places = once(F.sort_array(F.transform("signatures", place)), lambda order: F.array(
         F.struct(part.alias("part"), leading(order, threshold).alias("lead")),

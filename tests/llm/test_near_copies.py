@@ -10,7 +10,7 @@ from churnlab.llm.embedding_dedup import link_vectors
 from churnlab.llm.linking import tune_bands, without_unlike
 from churnlab.llm.near_dedup import near_duplicates, super_minhash
 from churnlab.llm.passages import find_repeats, remove_paragraphs
-from churnlab.llm.spot_signatures import COMMON, fingerprints, near_copies
+from churnlab.llm.spot_signatures import COMMON, fingerprints, near_copies, unmatched
 from churnlab.llm.stored import stored
 
 
@@ -181,3 +181,11 @@ def test_lone_keys_are_dropped_before_ids_are_shuffled(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     first_with_ids = next(p for p in plans if "Join" in p)
     assert "BroadcastHashJoin" in first_with_ids and "SortMergeJoin" not in first_with_ids
+
+
+def test_documents_with_too_many_signatures_of_their_own_are_not_compared(spark):
+    common = list(range(80))
+    rows = [(1, [*common, *range(100, 120)]), (2, common), (3, [*common, *range(200, 221)]), (4, [*range(300, 310)]), (4, common), (5, [*range(400, 410)])]
+    sets = spark.createDataFrame(rows, "doc_id long, signatures array<int>")
+    assert {r.doc_id for r in unmatched(sets, 80).collect()} == {3, 5}
+    assert {(r.id, r.root) for r in near_copies(sets.where("doc_id < 4")).collect()} == {(2, 1)}
