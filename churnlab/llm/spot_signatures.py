@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlab.llm.components import connected_components
-from churnlab.llm.linking import OUTLINE_WORDS, linked
+from churnlab.llm.linking import OUTLINE_WORDS, linked, small_side
 from churnlab.llm.stored import stored
 from churnlab.sources.tables import read_table
 
@@ -26,6 +26,7 @@ BUCKET_ROWS = 2000  # documents that one window sorts, until there are as many r
 RANGE_SIDE = 32     # at most this many squared ranges of documents
 GROUPS = 1 << 16    # groups of signatures whose frequency is told apart
 RARE = 4096         # a group in fewer than one in so many documents counts as rare
+LOOKED_UP = 2       # one in so many signatures is looked up in all documents
 
 
 def spot_signatures(text: Column) -> Column:
@@ -91,12 +92,13 @@ def frequency_levels(sets: DataFrame) -> Column:
     return F.lit(bytes(levels))
 
 
-def unmatched(sets: DataFrame, percent: int) -> DataFrame:
+def unmatched(sets: DataFrame, percent: int, every: int = 1) -> DataFrame:
     """The ``doc_id`` of documents that no other can be alike by ``percent`` hundredths, as too many of their signatures occur nowhere else.
 
-    A doc_id with several rows is never among them.
+    A doc_id with several rows is never among them. Only one in ``every`` signatures is looked up: fewer documents are found then, but none wrongly.
     """
-    alone = sets.select("doc_id", F.explode("signatures").alias("s")).groupBy("s").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    looked_up = F.filter("signatures", lambda s: F.pmod(s, F.lit(every)) == 0) if every > 1 else F.col("signatures")
+    alone = sets.select("doc_id", F.explode(looked_up).alias("s")).groupBy("s").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
     sizes = sets.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.size("signatures")).alias("size"))
     return alone.groupBy("doc_id").agg(F.count("*").alias("alone")).join(sizes, "doc_id").where(
         (F.col("rows") == 1) & (100 * F.col("alone") > (100 - percent) * F.col("size"))).select("doc_id")
@@ -117,8 +119,15 @@ def near_copies(signed: DataFrame, percent: int = 80) -> DataFrame:
     marks = sets.select("doc_id", F.xxhash64("signatures").alias("m1"), F.xxhash64(F.lit(1), "signatures").alias("m2"))
     copies = marks.groupBy("m1", "m2").agg(F.min("doc_id").alias("a"))
     same = stored(marks.join(copies, ["m1", "m2"]).select("a", F.col("doc_id").alias("b")).where("a <> b"))
-    one = sets.join(same.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    one = one.join(stored(unmatched(one, percent)), "doc_id", "left_anti")
+    copied = same.select(F.col("b").alias("doc_id"))
+    different = sets.join(small_side(copied), "doc_id", "left_anti")
+    # A part of the signatures tells most documents without near copies. Only ids are joined to find the others, whose sets are stored
+    # for all later steps.
+    ids = marks.select("doc_id").join(copied, "doc_id", "left_anti").distinct()
+    left = stored(ids.join(unmatched(different, percent, LOOKED_UP), "doc_id", "left_anti"))
+    some = stored(sets.join(small_side(left), "doc_id", "left_semi"))
+    left = stored(left.join(unmatched(some, percent), "doc_id", "left_anti"))
+    one = stored(some.join(small_side(left), "doc_id", "left_semi"))
     levels = frequency_levels(one)
 
     def place(s: Column) -> Column:
@@ -208,8 +217,8 @@ def edit_resistance(docs: DataFrame) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "signatures", "edited_signatures",
         likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next")))
-    roots = near_copies(rows.select("doc_id", "signatures")).select(F.col("id").alias("doc_id"), "root")
-    return rows.join(roots, "doc_id", "left").select(
+    roots = stored(near_copies(rows.select("doc_id", "signatures")).select(F.col("id").alias("doc_id"), "root"))
+    return rows.join(small_side(roots), "doc_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("signatures")).alias("fingerprint"),
         fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"), "near_edited", "near_next",
         F.coalesce("root", "doc_id").alias("component_id"))

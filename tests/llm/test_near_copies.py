@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from churnlab.llm import linking
+from churnlab.llm import linking, spot_signatures
 from churnlab.llm.components import connected_components
 from churnlab.llm.embedding_dedup import link_vectors
 from churnlab.llm.linking import tune_bands, without_unlike
@@ -189,3 +189,19 @@ def test_documents_with_too_many_signatures_of_their_own_are_not_compared(spark)
     sets = spark.createDataFrame(rows, "doc_id long, signatures array<int>")
     assert {r.doc_id for r in unmatched(sets, 80).collect()} == {3, 5}
     assert {(r.id, r.root) for r in near_copies(sets.where("doc_id < 4")).collect()} == {(2, 1)}
+    assert {r.doc_id for r in unmatched(sets, 80, 2).collect()} <= {3, 5}
+
+
+def test_sets_without_near_copies_are_dropped_and_none_is_shuffled_for_that(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(spot_signatures, "stored", lambda df: kept.append(df) or stored(df))
+    sets = [(1, [*range(99)]), (2, [*range(100)]), (3, [*range(100)]), *((i, [*range(100 * i, 100 * i + 50)]) for i in range(4, 40))]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        signed = stored(spark.createDataFrame(sets, "doc_id long, signatures array<int>"))
+        assert {(r.id, r.root) for r in near_copies(signed).collect()} == {(2, 1), (3, 1)}
+        with_sets = [df for df in kept if "signatures" in df.columns]
+        assert {r.doc_id for r in with_sets[-1].collect()} == {1, 2}
+        assert not any("SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString() for df in with_sets)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
