@@ -71,6 +71,13 @@ def test_medoids_are_rows_and_every_turn_lowers_the_distance(spark, sf001):
     assert assigned.count() == len(x) and mean_distance < around_mean
 
 
+def test_turns_of_medoids_do_not_sort_the_rows(spark):
+    z = spark.range(50).select(*[(F.col("id") * (i + 1) % 7).cast("double").alias(c) for i, c in enumerate(CL.PROFILE_COLUMNS)])
+    sums = CL._pulls(CL._nearest(z, [[0.0] * 6, [5.0] * 6]))
+    assert sum(r.total for r in sums.collect()) > 0
+    assert "Sort" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
 def _blobs(spark, n, seed=0, spread=1):
     """Made-up rows around three centres, with their clusters; a larger ``spread`` sets them further apart."""
     rng = np.random.default_rng(seed)
